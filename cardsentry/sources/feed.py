@@ -8,7 +8,7 @@ functions; no Python runs per message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.numbers import epoch_seconds_to_ts
@@ -20,10 +20,6 @@ ALARMS_TOPIC = "Alarms"
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 _TX_NUMBER_FIELDS = ("value", "latitude", "longitude", "timestamp", "available_limit")
-_TX_ITEM_SCHEMA = (
-    "struct<card_id: variant, user_id: variant, value: variant, latitude: variant, longitude: variant, "
-    "timestamp: variant, available_limit: variant, anomaly: variant, anomaly_type: variant>"
-)
 
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "broker_time", "msg_value"]
 
@@ -90,93 +86,95 @@ def topic_messages(feed: DataFrame, topic: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- transactions
-def _parse_item(item: Column) -> Column:
-    """One array item (JSON text) to a struct with a ``good`` flag and typed fields."""
-    p = F.from_json(item, _TX_ITEM_SCHEMA, JSON_OPTIONS)
-    is_object = F.json_object_keys(item).isNotNull()
-    card_id = variant_long(p["card_id"])
-    user_id = variant_long(p["user_id"])
-    numbers = {name: variant_double(p[name]) for name in _TX_NUMBER_FIELDS}
+# One JSON parse per item: typed fields for the values (a quoted number, a float card
+# id or a missing key parse to NULL), variants only where "missing or null" must be
+# told apart from "wrong type".
+_TX_ITEM_SCHEMA = (
+    "struct<card_id: bigint, user_id: bigint, value: double, latitude: double, longitude: double, "
+    "timestamp: double, available_limit: double, anomaly: variant, anomaly_type: variant>"
+)
+MESSAGE_KEY = ["msg_partition", "msg_offset"]
+
+
+def _message_items(messages: DataFrame) -> DataFrame:
+    """Adds ``raw_items``: the message's items as JSON texts (NULL when not an object or array)."""
+    v = F.col("msg_value")
+    as_array = F.from_json(v, "array<string>", JSON_OPTIONS)
+    is_object = F.from_json(v, "map<string,string>", JSON_OPTIONS).isNotNull()
+    return messages.withColumn("raw_items", F.when(as_array.isNotNull(), as_array).when(is_object, F.array(v)))
+
+
+def _item_good(p: Column, item: Column) -> Column:
     anomaly_ok = _absent(p["anomaly"]) | (_vtype(p["anomaly"]) == F.lit("BOOLEAN"))
     type_ok = _absent(p["anomaly_type"]) | (_vtype(p["anomaly_type"]) == F.lit("STRING"))
-    good = is_object & card_id.isNotNull() & user_id.isNotNull() & anomaly_ok & type_ok
-    for x in numbers.values():
-        good = good & _finite(x)
-    return F.struct(
-        F.coalesce(good, F.lit(False)).alias("good"),
-        card_id.alias("card_id"),
-        user_id.alias("user_id"),
-        *[x.alias(name) for name, x in numbers.items()],
-        variant_boolean(p["anomaly"]).alias("anomaly"),
-        variant_string(p["anomaly_type"]).alias("anomaly_type"),
-    )
+    good = F.json_object_keys(item).isNotNull() & p["card_id"].isNotNull() & p["user_id"].isNotNull()
+    for name in _TX_NUMBER_FIELDS:
+        good = good & _finite(p[name])
+    return F.coalesce(good & anomaly_ok & type_ok, F.lit(False))
 
 
-def decode_transaction_messages(messages: DataFrame) -> DataFrame:
-    """Adds ``items`` (parsed item structs), ``first_bad`` (1-based, 0 when none) and ``reason``.
+def decode_transaction_items(messages: DataFrame) -> DataFrame:
+    """One row per item of each object-or-array message, with ``good`` and ``first_bad``.
 
-    An object counts as a one-item array; an array is split into its items; any other
-    JSON value, and text that is not JSON, yields no items.
+    ``first_bad`` is the position of the message's first bad item (NULL when all are
+    good).  It is a window over the message key; the messages arrive clustered by that
+    key from the de-duplication, so the window adds no shuffle.
     """
-    v = F.col("msg_value")
-    as_array = F.from_json(v, "array<string>", JSON_OPTIONS)
-    as_object = F.from_json(v, "map<string,string>", JSON_OPTIONS)
-    raw_items = F.when(as_array.isNotNull(), as_array).when(as_object.isNotNull(), F.array(v))
-    scalar = F.try_parse_json(v).isNotNull() | F.trim(v).isin("NaN", "Infinity", "-Infinity")
-    out = messages.withColumn("_raw_items", raw_items).withColumn(
-        "items", F.transform(F.col("_raw_items"), _parse_item)
-    )
-    first_bad = F.array_position(F.transform(F.col("items"), lambda x: x["good"]), False)
-    reason = (
-        F.when(F.col("items").isNull() & scalar, F.lit("not_object_or_array"))
-        .when(F.col("items").isNull(), F.lit("invalid_json"))
-        .when(F.col("first_bad") > 0, F.lit("bad_item"))
+    items = _message_items(messages).filter(F.col("raw_items").isNotNull())
+    exploded = items.select(
+        *MESSAGE_KEY, "broker_time", "msg_value", F.size("raw_items").alias("n_items"),
+        F.posexplode("raw_items").alias("item_pos", "item"),
     )
-    return out.drop("_raw_items").withColumn("first_bad", first_bad).withColumn("reason", reason)
+    parsed = exploded.withColumn("p", F.from_json(F.col("item"), _TX_ITEM_SCHEMA, JSON_OPTIONS))
+    flagged = parsed.withColumn("good", _item_good(F.col("p"), F.col("item")))
+    w = Window.partitionBy(*MESSAGE_KEY)
+    return flagged.withColumn("first_bad", F.min(F.when(~F.col("good"), F.col("item_pos"))).over(w))
 
 
 def _item_seq(partition: Column, offset: Column, pos: Column) -> Column:
     return (F.shiftleft(partition.cast("bigint"), 32) + offset) * F.lit(1024) + pos.cast("bigint")
 
 
-def transactions_from_decoded(decoded: DataFrame) -> DataFrame:
+def transactions_from_items(items: DataFrame) -> DataFrame:
     """Typed rows of the items before each message's first bad item."""
-    kept = F.when(F.col("first_bad") == 0, F.col("items")).otherwise(
-        F.slice(F.col("items"), 1, F.greatest(F.col("first_bad") - 1, F.lit(0)))
-    )
-    exploded = decoded.filter(F.col("items").isNotNull()).select(
-        "msg_partition", "msg_offset", "broker_time", F.posexplode(kept).alias("item_pos", "it")
-    )
-    return exploded.select(
+    kept = items.filter(F.col("first_bad").isNull() | (F.col("item_pos") < F.col("first_bad")))
+    p = F.col("p")
+    return kept.select(
         _item_seq(F.col("msg_partition"), F.col("msg_offset"), F.col("item_pos")).alias("seq"),
         "msg_partition",
         "msg_offset",
         F.col("item_pos").cast("int").alias("item_pos"),
         "broker_time",
-        epoch_seconds_to_ts(F.col("it.timestamp")).alias("ts"),
-        F.col("it.value").alias("value"),
-        F.col("it.card_id").alias("card_id"),
-        F.col("it.user_id").alias("user_id"),
-        F.col("it.available_limit").alias("available_limit"),
-        F.col("it.latitude").alias("latitude"),
-        F.col("it.longitude").alias("longitude"),
-        F.col("it.anomaly").alias("anomaly"),
-        F.col("it.anomaly_type").alias("anomaly_type"),
+        epoch_seconds_to_ts(p["timestamp"]).alias("ts"),
+        p["value"].alias("value"),
+        p["card_id"].alias("card_id"),
+        p["user_id"].alias("user_id"),
+        p["available_limit"].alias("available_limit"),
+        p["latitude"].alias("latitude"),
+        p["longitude"].alias("longitude"),
+        variant_boolean(p["anomaly"]).alias("anomaly"),
+        variant_string(p["anomaly_type"]).alias("anomaly_type"),
     )
 
 
-def rejects_from_decoded(decoded: DataFrame) -> DataFrame:
-    """Messages that lose items: reason, first bad position and how many items it drops."""
-    bad_pos = F.col("first_bad") - 1
-    return decoded.filter(F.col("reason").isNotNull()).select(
-        "msg_partition",
-        "msg_offset",
-        "broker_time",
-        "reason",
-        F.when(F.col("reason") == "bad_item", bad_pos).cast("int").alias("item_pos"),
-        F.when(F.col("reason") == "bad_item", F.size("items") - bad_pos).cast("int").alias("dropped_items"),
-        "msg_value",
+REJECT_COLUMNS = ["msg_partition", "msg_offset", "broker_time", "reason", "item_pos", "dropped_items", "msg_value"]
+
+
+def rejects_from_parts(messages: DataFrame, items: DataFrame) -> DataFrame:
+    """Messages that lose items: not JSON, not an object or array, or with a bad item."""
+    v = F.col("msg_value")
+    scalar = F.try_parse_json(v).isNotNull() | F.trim(v).isin("NaN", "Infinity", "-Infinity")
+    unusable = _message_items(messages).filter(F.col("raw_items").isNull()).select(
+        *MESSAGE_KEY, "broker_time",
+        F.when(scalar, F.lit("not_object_or_array")).otherwise(F.lit("invalid_json")).alias("reason"),
+        F.lit(None).cast("int").alias("item_pos"), F.lit(None).cast("int").alias("dropped_items"), "msg_value",
+    )
+    bad = items.filter(F.col("item_pos") == F.col("first_bad")).select(
+        *MESSAGE_KEY, "broker_time", F.lit("bad_item").alias("reason"),
+        F.col("first_bad").cast("int").alias("item_pos"),
+        (F.col("n_items") - F.col("first_bad")).cast("int").alias("dropped_items"), "msg_value",
     )
+    return unusable.unionByName(bad).select(*REJECT_COLUMNS)
 
 
 def parse_transactions(feed: DataFrame) -> DataFrame:
@@ -185,12 +183,13 @@ def parse_transactions(feed: DataFrame) -> DataFrame:
     seq = (msg_partition * 2^32 + msg_offset) * 1024 + item_pos, so ascending seq is
     arrival order within a partition.
     """
-    return transactions_from_decoded(decode_transaction_messages(topic_messages(feed, TRANSACTIONS_TOPIC)))
+    return transactions_from_items(decode_transaction_items(topic_messages(feed, TRANSACTIONS_TOPIC)))
 
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
     """Quarantine: Transactions messages that parse_transactions does not yield completely."""
-    return rejects_from_decoded(decode_transaction_messages(topic_messages(feed, TRANSACTIONS_TOPIC)))
+    msgs = topic_messages(feed, TRANSACTIONS_TOPIC)
+    return rejects_from_parts(msgs, decode_transaction_items(msgs))
 
 
 # ---------------------------------------------------------------- alarms
