@@ -1,0 +1,38 @@
+"""Streaming-safe decoding of the Transactions topic.
+
+Batch parsing finds each message's first bad item with a window over the message key;
+streams allow no such window, so here the items stay in an array and the first bad
+position comes from higher-order functions over it.  Rows are the same as batch
+``parse_transactions``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardsentry.sources.feed import JSON_OPTIONS, _TX_ITEM_SCHEMA, _item_good, _item_seq, _message_items
+from cardsentry.sources.feed import variant_boolean, variant_string
+from cardsentry.functions.numbers import epoch_seconds_to_ts
+
+
+def parse_transactions_inline(messages: DataFrame) -> DataFrame:
+    """Typed transaction rows of de-duplicated Transactions messages, no window needed."""
+    m = _message_items(messages).filter(F.col("raw_items").isNotNull())
+    m = m.withColumn(
+        "parsed",
+        F.transform("raw_items", lambda x: F.struct(x.alias("item"), F.from_json(x, _TX_ITEM_SCHEMA, JSON_OPTIONS).alias("p"))),
+    )
+    m = m.withColumn("goods", F.transform("parsed", lambda e: _item_good(e["p"], e["item"])))
+    first_bad = F.array_position("goods", False)
+    kept = F.when(first_bad == 0, F.col("parsed")).otherwise(F.slice("parsed", 1, F.greatest(first_bad - 1, F.lit(0))))
+    ex = m.select("msg_partition", "msg_offset", "broker_time", F.posexplode(kept).alias("item_pos", "e"))
+    p = F.col("e.p")
+    return ex.select(
+        _item_seq(F.col("msg_partition"), F.col("msg_offset"), F.col("item_pos")).alias("seq"),
+        "msg_partition", "msg_offset", F.col("item_pos").cast("int").alias("item_pos"), "broker_time",
+        epoch_seconds_to_ts(p["timestamp"]).alias("ts"), p["value"].alias("value"), p["card_id"].alias("card_id"),
+        p["user_id"].alias("user_id"), p["available_limit"].alias("available_limit"), p["latitude"].alias("latitude"),
+        p["longitude"].alias("longitude"), variant_boolean(p["anomaly"]).alias("anomaly"),
+        variant_string(p["anomaly_type"]).alias("anomaly_type"),
+    )
