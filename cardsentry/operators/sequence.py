@@ -101,9 +101,10 @@ def card_features(
         .withColumn("prev_value", F.lag("value").over(w))
         .withColumn(
             "prev_pos",
-            F.last(
-                F.when(positioned, F.struct("seq", "ts", "latitude", "longitude")), ignorenulls=True
-            ).over(before),
+            F.coalesce(
+                F.last(F.when(positioned, F.struct("seq", "ts", "latitude", "longitude")), ignorenulls=True).over(before),
+                F.col("carry_pos") if carry else F.lit(None),
+            ),
         )
         .withColumn(
             "running_spend",
