@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.config import RuleConfig
+from cardsentry.functions import workers
+
+# The fold runs inside Python workers; ship this module with the function.
+workers.ship_with_functions(__name__)
 
 OUTPUT_SCHEMA = (
     "seq bigint, user_id bigint, card_id bigint, alarm_time timestamp, card_id_2 bigint, lat1 double, lon1 double, "

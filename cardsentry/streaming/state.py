@@ -19,6 +19,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 
 from cardsentry.config import RuleConfig
+from cardsentry.functions import workers
+
+# The fold runs inside Python workers; ship this module with the function.
+workers.ship_with_functions(__name__)
 
 US = 1_000_000
 EARTH_RADIUS_KM = 6371.0
