@@ -380,3 +380,18 @@ def alarm_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_labelled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.missed_labelled_anomalies(detect(spark, data_dir), _tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------- learned detectors
+def anomaly_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the hold-out transactions (seq divisible by 5) from a model of the feed's labels."""
+    from cardsentry.operators.classifier import anomaly_label_classifier as run
+
+    return run(_features(spark, data_dir))
+
+
+def anomaly_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted anomaly scenario of labelled anomalous hold-out transactions."""
+    from cardsentry.operators.classifier import anomaly_type_classifier as run
+
+    return run(_features(spark, data_dir))

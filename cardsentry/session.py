@@ -1,9 +1,7 @@
-"""Spark session settings the jobs rely on, and the shared checkpoint folder."""
+"""Spark session settings the jobs rely on."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution with skew handling.
@@ -27,20 +25,3 @@ def build_session(master: str = "local[*]", app_name: str = "cardsentry", **extr
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be a shared file system; it is read from the session and
-    never invented here.  Tests set it to a scratch folder before calling jobs.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
-
-
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
