@@ -5,19 +5,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
     """``spark.checkpoint.dir`` of the session.
 
-    On a cluster this must name a shared folder and is never invented.  Only a
-    ``local`` master (one machine is the whole cluster) gets a fresh folder when unset.
+    On a cluster this must name a shared folder and is never invented.  Only where it is
+    unset and the master is ``local`` (one machine is the whole cluster) does the session
+    get a fresh folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="cardsentry-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -27,3 +27,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once to the shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs no recomputation of what
+    came before, and every reader sees identical rows.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
