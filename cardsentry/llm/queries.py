@@ -83,10 +83,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["stop"])), ",")
 
     known = F.filter("spans", lambda s: s["kind"] < 3)
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{secrets.KINDS[i]}") for i in range(3)
-    ]
-    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secrets.KINDS[kind]}")
+
+    return found.select("doc_id", *map(count, range(3)), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
