@@ -1,9 +1,10 @@
 """Benchmark decontamination: find and remove test items that leaked into a corpus.
 
-The benchmark becomes a hash set of word windows, broadcast to all tasks.  Each document
-is cut into runs of words, every window of a run is looked up in the set, and a lookup
-compares the whole window text, so a hit is an exact match.  Documents never move: only
-one row per document and its hits are shuffled.
+The benchmark becomes a hash set of word windows, broadcast to all tasks.  A window of 13
+words holds seven words that start at a multiple of seven, wherever it lies, so only every
+seventh place of a document is looked up; where such an anchor is known, all windows around
+it are compared as whole texts.  Documents never move: only one row per document and its
+hits are shuffled.
 """
 
 from __future__ import annotations
@@ -48,30 +49,69 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
     return grams.groupBy("gram", "n_gram").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
-def _candidates(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per document window (start, n, gram), and one per document with gram null and n its words."""
+def _anchor_words(length: int) -> int:
+    """Words of the anchors of a window: any window holds one that starts at a multiple of this number."""
+    return (length + 1) // 2
+
+
+def _anchors(windows: DataFrame) -> DataFrame:
+    """(n, anchor): every run of anchor length in the windows of n words."""
+    size = F.floor((F.col("n_gram") + 1) / 2).cast("int")
+    w = F.split("gram", " ")
+    runs = F.transform(F.sequence(F.lit(1), F.col("n_gram") - size + 1), lambda i: _window(w, i, size))
+    return windows.select(F.col("n_gram").alias("n"), F.explode(runs).alias("anchor")).distinct()
+
+
+def _stretches(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every few words of each document, an anchor and the words of all windows around it.
+
+    Each row has start, n (the windows' words), anchor and context; one more per document has
+    a null anchor and, as n, its number of words.
+    """
     longest = max(lengths, default=1)
     tokens = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text"), WORD).alias("w")
     )
     runs = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0)), F.lit(RUN_WORDS)),
-        lambda i: F.struct(i.alias("at"), F.slice("w", i + 1, RUN_WORDS + longest - 1).alias("w")),
+        lambda i: F.struct(i.alias("at"), F.slice("w", i + 1, RUN_WORDS + 2 * longest).alias("w")),
     )
     run = tokens.select("row", "doc_id", F.size("w").alias("n_words"), F.explode(runs).alias("run"))
-    window = "struct<start:int,n:int,gram:string>"
-    found = [F.when(F.col("run.at") == 0, F.array(F.struct(F.lit(0), F.col("n_words"), F.lit(None).cast("string")).cast(window)))]
-    for length in lengths:
-        last = F.least(F.lit(RUN_WORDS), F.size("run.w") - length + 1)
-        grams = F.transform(
-            F.sequence(F.lit(1), last),
-            lambda i, k=length: F.struct(F.col("run.at") + i - 1, F.lit(k), _window(F.col("run.w"), i, k)).cast(window),
-        )
-        found.append(F.when(last > 0, grams))
-    none = F.array().cast(f"array<{window}>")
+    stretch = "struct<start:int,n:int,anchor:string,context:array<string>>"
+    nothing = F.lit(None).cast("string")
+    found = [F.when(F.col("run.at") == 0, F.array(F.struct(F.lit(0), F.col("n_words"), nothing, F.array(nothing)).cast(stretch)))]
+
+    def around(at: Column, step: int, length: int) -> Column:
+        first = F.greatest(at - step + 1, F.lit(0))
+        context = F.slice("run.w", first + 1, at - first + length)
+        return F.struct(F.col("run.at") + first, F.lit(length), _window(F.col("run.w"), at + 1, step), context).cast(stretch)
+
+    def stretches(length: int) -> Column:
+        step = _anchor_words(length)
+        last = F.size("run.w") - step
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda at: around(at, step, length)))
+
+    found += map(stretches, lengths)
+    none = F.array().cast(f"array<{stretch}>")
     return run.select("row", "doc_id", F.inline(F.concat(*[F.coalesce(x, none) for x in found])))
 
 
+def _hits(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """Windows (start, n, gram, items) found in documents, and a row with a null gram for each document."""
+    near = _stretches(docs, lengths).join(F.broadcast(_anchors(windows).withColumn("known", F.lit(True))), ["n", "anchor"], "left")
+    near = near.where(F.col("anchor").isNull() | F.col("known"))
+    window = "struct<start:int,gram:string>"
+    grams = F.transform(
+        F.sequence(F.lit(0), F.size("context") - F.col("n")),
+        lambda i: F.struct(F.col("start") + i, _window(F.col("context"), i + 1, F.col("n"))).cast(window),
+    )
+    none = F.array(F.struct(F.lit(0), F.lit(None).cast("string")).cast(window))
+    whole = F.when(F.col("anchor").isNull(), none).when(F.size("context") >= F.col("n"), grams)
+    found = near.select("row", "doc_id", "n", F.inline(whole))
+    hits = found.join(F.broadcast(windows.select("gram", "items")), "gram", "left")
+    return hits.where(F.col("gram").isNull() | F.col("items").isNotNull())
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, max_windows: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
     """One row per document row: how much of it occurs in the benchmark.
 
@@ -80,15 +120,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, max_windows: int = MAX_
     and contaminated (at least one word in 20 is hit).  A null or wordless text has no
     words and is clean; repeated rows are judged one by one; an empty benchmark hits nothing.
     """
-    grams = benchmark_windows(benchmark)
-    sizes = {r["n_gram"]: r["count"] for r in grams.groupBy("n_gram").count().collect()}  # 13 rows at most
+    windows = benchmark_windows(benchmark)
+    sizes = {r["n_gram"]: r["count"] for r in windows.groupBy("n_gram").count().collect()}  # 13 rows at most
     blocks = max(1, math.ceil(sum(sizes.values()) / max_windows))
     hits = None
     for block in range(blocks):
-        part = grams.where(F.pmod(F.xxhash64("gram"), F.lit(blocks)) == block).select("gram", "items")
-        found = _candidates(docs, sorted(sizes)).join(F.broadcast(part), "gram", "left")
-        first = F.col("gram").isNull() if block == 0 else F.lit(False)
-        found = found.where(first | F.col("items").isNotNull())
+        part = windows.where(F.pmod(F.xxhash64("gram"), F.lit(blocks)) == block)
+        found = _hits(docs, part, sorted(sizes))
+        found = found if block == 0 else found.where("gram IS NOT NULL")
         hits = found if hits is None else hits.unionByName(found)
     hit = F.col("gram").isNotNull()
     per_doc = hits.groupBy("row", "doc_id").agg(
