@@ -1,9 +1,10 @@
 """N-gram Jaccard join: link texts that share most of their word shingles, exactly.
 
 Two sets with a similarity of 0.8 share at least one of the first fifth of their shingles,
-whatever order the shingles are put in.  Putting widely shared shingles last keeps texts
-apart that merely quote the same passage.  Texts that share such a leading shingle form a
-candidate cluster; no link leaves a cluster.
+whatever order the shingles are put in, and several of a few more.  Texts that share fewer
+with all others have no link and go first; putting widely shared shingles last also keeps
+texts apart that merely quote the same passage.  What still shares a leading shingle forms
+a candidate cluster; no link leaves a cluster.
 
 Within a cluster a token-group matrix does the work.  Similar texts are gathered into
 groups, and the matrix knows which groups' token unions hold a shingle.  Counting a text's
@@ -34,6 +35,8 @@ PERCENT = 80
 # Text hashed at once in a task, in bytes, and shingles of a cluster compared in one task.
 SLICE_BYTES = 2_000_000
 BLOCK_SHINGLES = 2_000_000
+# Leading shingles beyond the first fifth, in percent of all; linked texts share most of as many.
+MORE_LEADING = 10
 # Shingles put last because they are common; a bound on the broadcast, without effect on results.
 COMMON_SHINGLES = 1_000_000
 COMMON_TIMES = 20
@@ -135,7 +138,7 @@ def _profiles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
                     found = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     rank = np.where(known[found] == shingles, level[found], 0)
                 ordered = shingles[np.lexsort((shingles, rank, text))]
-                lead = np.where(n > 0, n - (n * PERCENT + 99) // 100 + 1, 0)
+                lead = np.where(n > 0, np.minimum(n, n - (n * PERCENT + 99) // 100 + 1 + n * MORE_LEADING // 100), 0)
                 place = np.arange(len(shingles)) - np.repeat(bounds[:-1], n)
                 leading = ordered[place < np.repeat(lead, n)]
                 marks = [np.concatenate([[np.uint64(0)], _mix(shingles + np.uint64(salt)).cumsum(dtype="uint64")]) for salt in (1, 2)]
@@ -153,11 +156,12 @@ def _profiles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
-def _candidate_edges(profiles: DataFrame) -> DataFrame:
-    """(a, b) pairs that hold together all rows with a leading shingle in common.
+def _tied(profiles: DataFrame) -> DataFrame:
+    """What rows of one batch have in common, so that a shingle of very many texts is shuffled once per batch.
 
-    Rows of one batch are tied together where they are, so that a shingle of very many
-    texts is shuffled once per batch.
+    Three kinds of row: with a shingle, the smallest owner ``a`` and whether it is the only
+    one here; with ``b``, an owner and the smallest owner it shares a shingle with; with
+    neither, an owner and how many (``n``) of its shingles others here have too.
     """
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,18 +172,50 @@ def _candidate_edges(profiles: DataFrame) -> DataFrame:
             order = np.lexsort((owner, shingles))
             owner, shingles = owner[order], shingles[order]
             new = np.concatenate([[True], shingles[1:] != shingles[:-1]])[: len(shingles)]
-            leader = owner[new][new.cumsum() - 1]
-            pairs = np.unique(np.stack([owner, leader])[:, owner != leader], axis=1)
+            group = new.cumsum() - 1
+            times = np.bincount(group, minlength=new.sum()) if len(group) else np.empty(0, int)
+            leader = owner[new]
+            pairs = np.unique(np.stack([owner, leader[group]])[:, owner != leader[group]], axis=1)
+            shared, n = np.unique(owner[times[group] > 1], return_counts=True)
+            kinds = [len(leader), pairs.shape[1], len(shared)]
+            columns = {
+                "a": [leader, pairs[0], shared],
+                "b": [None, pairs[1], None],
+                "shingle": [shingles[new], None, None],
+                "n": [(times == 1).astype("int64"), None, n],
+            }
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([x, y])) for x, y in ((owner[new], pairs[0]), (leader[new], pairs[1]))]
-                + [pa.array(np.concatenate([shingles[new], np.zeros(pairs.shape[1], "int64")]), mask=np.repeat([False, True], [new.sum(), pairs.shape[1]]))],
-                ["a", "b", "shingle"],
+                [
+                    pa.concat_arrays([pa.nulls(k, pa.int64()) if x is None else pa.array(x, pa.int64()) for x, k in zip(c, kinds, strict=True)])
+                    for c in columns.values()
+                ],
+                list(columns),
             )
 
-    tied = stored(profiles.select("doc_id", "leading").mapInArrow(tie, "a long, b long, shingle long"), "leading-shingles")
+    return profiles.select("doc_id", "leading").mapInArrow(tie, "a long, b long, shingle long, n long")
+
+
+def _entangled(profiles: DataFrame) -> DataFrame:
+    """The rows that share enough of their leading shingles with others to have a link at all.
+
+    Linked texts have at least a twelfth of their shingles in common among the leading ones,
+    which a quoted passage seldom makes up.
+    """
+    tied = _tied(profiles).where("b IS NULL")
+    # One scan serves both kinds of row: those without a shingle get a key of their own.
+    keyed = tied.select("a", "n", F.col("shingle").isNull().alias("here"), F.coalesce("shingle", F.xxhash64("a")).alias("shingle"))
+    counted = keyed.withColumn("others", F.count("*").over(Window.partitionBy("here", "shingle")))
+    shared = counted.where("here OR others > 1").groupBy("a").agg(F.sum("n").alias("shared"))
+    enough = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * MORE_LEADING * PERCENT / 10_000))
+    return profiles.join(shared, F.col("doc_id") == F.col("a")).where(F.col("shared") >= enough).select(*profiles.columns)
+
+
+def _candidate_edges(profiles: DataFrame) -> DataFrame:
+    """(a, b) pairs that hold together all rows with a leading shingle in common."""
+    tied = stored(_tied(profiles), "leading-shingles")
     least = F.min("a").over(Window.partitionBy("shingle"))
     across = tied.where("shingle IS NOT NULL").select("a", least.alias("b")).where("a != b")
-    return across.unionByName(tied.where("shingle IS NULL").select("a", "b")).distinct()
+    return across.unionByName(tied.where("b IS NOT NULL").select("a", "b")).distinct()
 
 
 def linked_groups(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -247,7 +283,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows are linked as equal texts.  doc_id must not be null.
     """
     profiles = stored(_profiles(docs, _common_shingles(docs)), "profiles")
-    clusters = components(_candidate_edges(profiles)).withColumnsRenamed({"node": "doc_id", "root": "cluster"})
+    # A second look counts only what is shared with rows that passed the first.
+    entangled = stored(_entangled(stored(_entangled(profiles), "entangled")), "entangled")
+    clusters = components(_candidate_edges(entangled)).withColumnsRenamed({"node": "doc_id", "root": "cluster"})
     sets = profiles.drop("leading")
     inside = stored(sets.where("n_shingles > 0").join(clusters, "doc_id"), "clustered")
     same = ["cluster", "n_shingles", "mark1", "mark2"]
