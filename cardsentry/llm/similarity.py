@@ -220,8 +220,8 @@ def _candidate_edges(profiles: DataFrame) -> DataFrame:
 
 def linked_groups(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """(id, id) links that connect what similar sets connect, found with a token-group matrix."""
-    matrix: dict[int, set[int]] = {}  # shingle: groups whose union holds it
-    groups: list[list[set[int]]] = []  # members, largest first found; each is linked with another one
+    matrix: dict[int, tuple[int, ...]] = {}  # shingle: groups whose union holds it
+    groups: list[list[np.ndarray]] = []  # sets of the members; each is linked with another one
     smallest, leader, links = [], [], []
     for i in sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i])):
         tokens = sets[i].tolist()
@@ -233,7 +233,7 @@ def linked_groups(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int
             if overlap * (100 + PERCENT) < PERCENT * (size + smallest[g]):
                 continue
             for member in groups[g]:
-                common = len(own & member) if len(member) * 100 >= PERCENT * size else 0
+                common = len(own.intersection(member.tolist())) if len(member) * 100 >= PERCENT * size else 0
                 if common and 100 * common >= PERCENT * (size + len(member) - common):
                     links.append((ids[i], leader[g]))
                     home = g if home is None else home
@@ -243,9 +243,12 @@ def linked_groups(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int
             groups.append([])
             smallest.append(size)
             leader.append(ids[i])
-        groups[home].append(own)
+        groups[home].append(sets[i])
+        alone = (home,)  # one object for all shingles that only this group holds
         for t in tokens:
-            matrix.setdefault(t, set()).add(home)
+            holders = matrix.setdefault(t, alone)
+            if home not in holders:
+                matrix[t] = (*holders, home)
     return links
 
 
