@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,24 +31,33 @@ CAPACITY = 2048
 END_ID = 0
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Without adjacent white space the look-ahead never matters, and the pattern is faster without it.
+SIMPLE_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
+ADJACENT_SPACE = re.compile(r"\s\s")
 # A text is encoded in stretches of about this many characters.
 STRETCH = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a file with one base64 token and its id per line."""
+def load_encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The byte-level vocabulary of a file with one base64 token and its id per line.
+
+    The second encoding is the faster one for texts without adjacent white space.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    name = os.path.basename(path)
+    full, simple = (tiktoken.Encoding(name, pat_str=x, mergeable_ranks=ranks, special_tokens={}) for x in (SPLIT, SIMPLE_SPLIT))
+    return full, simple
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+def encode(encodings: tuple[tiktoken.Encoding, tiktoken.Encoding], text: str) -> np.ndarray:
     """Token ids of a whole text; strings that look like special tokens are ordinary text.
 
     Long texts are cut before a space that stands between two other characters, where the
     split pattern always starts a new token.
     """
+    encoding = encodings[0 if ADJACENT_SPACE.search(text) else 1]
     ids, start = [], 0
     while len(text) - start > STRETCH:
         cut = start + STRETCH
@@ -77,13 +87,13 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Data
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(vocabulary)
+        encodings = load_encodings(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = []
                 part = batch.iloc[at : at + 1000]
                 for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids, start = np.append(encode(encoding, text or ""), np.uint32(END_ID)).astype("<u4"), 0
+                    ids, start = np.append(encode(encodings, text or ""), np.uint32(END_ID)).astype("<u4"), 0
                     for piece, length in enumerate(cut_lengths(len(ids), capacity)):
                         own = ids[start : start + length]
                         rows.append((doc_id, piece, start, length, own.astype("int32"), zlib.crc32(own.tobytes())))
