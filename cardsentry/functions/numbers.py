@@ -13,12 +13,16 @@ def _is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def _stripped(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def strict_double(text: Column) -> Column:
     """Trimmed text that is a finite decimal number becomes a double, anything else NULL.
 
     NULL, empty text, 'nan', 'inf' and a decimal comma all give NULL.
     """
-    t = F.trim(text)
+    t = _stripped(text)
     d = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_PATTERN) & _is_finite(d), d)
 
@@ -26,10 +30,12 @@ def strict_double(text: Column) -> Column:
 def strict_long(text: Column) -> Column:
     """Like strict_double, but only whole numbers within bigint range become a bigint."""
     d = strict_double(text)
-    exact = F.trim(text).try_cast("decimal(38,10)")
-    whole = (exact.isNotNull() & (exact == F.floor(exact))) | (d.isNotNull() & (d == F.floor(d)) & exact.isNull())
+    t = _stripped(text)
+    plain = t.rlike(r"^[+-]?\d+(\.0*)?$")  # without an exponent, only the digits tell whether a number is whole
+    exact = F.when(plain, F.regexp_extract(t, r"^[+-]?\d+", 0)).try_cast("bigint")
+    whole = plain | (t.rlike("[eE]") & (d == F.floor(d)))
     in_range = F.abs(d) < F.lit(9.2e18)
-    return F.when(d.isNotNull() & whole & in_range, F.coalesce(exact.try_cast("bigint"), d.try_cast("bigint")))
+    return F.when(d.isNotNull() & whole & in_range, F.coalesce(exact, d.try_cast("bigint")))
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:

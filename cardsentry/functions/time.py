@@ -14,3 +14,9 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """A timestamp as epoch seconds (double)."""
     return F.unix_micros(ts).cast("double") / F.lit(1_000_000.0)
+
+
+def local_time(ts: Column, tz: str) -> Column:
+    """Clock time in ``tz`` of a timestamp, whatever the session's time zone is."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.convert_timezone(F.current_timezone(), F.lit(tz), ts.cast("timestamp_ntz"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.functions.time import local_time
 from cardsentry.operators.monitor import grid_cells
 from cardsentry.sources.tables import distinct_transactions
 
@@ -38,7 +39,7 @@ def approx_cards_per_cell(tx: DataFrame, cell_deg: float = 0.01, rsd: float = 0.
 def approx_active_cards_per_day(tx: DataFrame, tz: str = "UTC", rsd: float = 0.01) -> DataFrame:
     """Per local calendar day: exact transactions and estimated distinct cards and users."""
     d = distinct_transactions(tx.select("seq", "card_id", "user_id", "ts"))
-    return d.groupBy(F.to_date(F.from_utc_timestamp("ts", tz)).alias("day")).agg(
+    return d.groupBy(F.to_date(local_time("ts", tz)).alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.approx_count_distinct("card_id", rsd).alias("approx_cards"),
         F.approx_count_distinct("user_id", rsd).alias("approx_users"),

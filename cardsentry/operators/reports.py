@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.functions.time import local_time
 from cardsentry.sources.tables import distinct_transactions
 
 
@@ -44,7 +45,7 @@ def user_alarm_summary(alarms: DataFrame, tx: DataFrame) -> DataFrame:
 
 def daily_alarm_counts(alarms: DataFrame, tz: str = "UTC") -> DataFrame:
     """Alarms and distinct cards per local calendar day and alarm type."""
-    return alarms.groupBy(F.to_date(F.from_utc_timestamp("alarm_time", tz)).alias("day"), "alarm_type").agg(
+    return alarms.groupBy(F.to_date(local_time("alarm_time", tz)).alias("day"), "alarm_type").agg(
         F.count(F.lit(1)).alias("alarms"), F.count_distinct("card_id").alias("cards")
     )
 

@@ -8,6 +8,7 @@ replay) write them under the session's checkpoint folder and return what they wr
 from __future__ import annotations
 
 import datetime as dt
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from cardsentry.operators import approx, matching, monitor, profiles, reports, r
 from cardsentry.operators.hotkeys import sequence_features
 from cardsentry.operators.multicard import multi_card_distance as _multi_card_distance
 from cardsentry.plans.detection import detect_alarms
-from cardsentry.plans.workspace import new_run_dir
+from cardsentry.plans.workspace import new_run_dir, work_root
 from cardsentry.sources import feed, sinks, tables
 from cardsentry.sources.profiles import load_cards as _load_cards
 from cardsentry.sources.profiles import load_users as _load_users
@@ -258,7 +259,7 @@ def upsert_card_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_profile_tables(spark: SparkSession, data_dir: str, force: bool = False, target: str | None = None) -> DataFrame:
     """Type both exports and store the card and user tables; existing tables stay unless forced."""
-    target = target or new_run_dir(spark, "profile-tables")
+    target = target or f"{work_root(spark)}/profile-tables-{crc32(data_dir.encode()):08x}"
     cards = _cards(spark, data_dir)
     users = profiles.user_card_lists(_users(spark, data_dir).select("user_id", "last_lat", "last_lon"), cards)
     sinks.write_table(cards, f"{target}/cards", force)

@@ -34,7 +34,8 @@ def decode_card_list(text: Column) -> Column:
     v = F.try_parse_json(text)
     elements = F.try_variant_get(v, "$", "array<variant>")
     all_ints = F.forall(elements, lambda x: F.schema_of_variant(x) == F.lit("BIGINT"))
-    return F.when(v.isNotNull() & elements.isNotNull() & all_ints, F.try_variant_get(v, "$", "array<bigint>"))
+    whole = text.rlike(r"^\s*\[[-\s\d,]*\]\s*$")  # the parser ignores what follows a value
+    return F.when(whole & v.isNotNull() & elements.isNotNull() & all_ints, F.try_variant_get(v, "$", "array<bigint>"))
 
 
 def load_users(user_export: DataFrame) -> DataFrame:
