@@ -88,8 +88,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
     )
     total = known.agg(F.sum("bytes")).first()[0] or 0
     rows = pages.select("page_id", "url", payload.alias("payload"), F.lit(captured_at).alias("captured_at"))
-    records = rows.join(known.dropDuplicates(["page_id"]), "page_id")
-    runs = records.repartition(total // ARCHIVE_BYTES + 1, "page_id").sortWithinPartitions(url_key(F.col("url")), "page_id")
+    # Both sides are dealt as the archives need them, so the payloads move once.
+    archives = total // ARCHIVE_BYTES + 1
+    about = known.dropDuplicates(["page_id"]).repartition(archives, "page_id")
+    runs = rows.repartition(archives, "page_id").join(about, "page_id").sortWithinPartitions(url_key(F.col("url")), "page_id")
     runs.select(_record()).write.option("lineSep", END * 2).option("compression", "gzip").text(path)
 
 
