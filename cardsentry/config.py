@@ -48,7 +48,6 @@ class ScaleConfig:
     chunk_rows: int = 2_000_000
     sample_fraction: float | None = None
     sample_seed: int = 17
-    max_hot_keys: int = 100_000
 
     @staticmethod
     def from_session(spark) -> "ScaleConfig":

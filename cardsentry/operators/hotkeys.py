@@ -8,11 +8,11 @@ Hot route, exact by construction:
 
 1. De-duplicate the hot rows by seq (partial aggregation first, so even a huge group
    of copies shrinks before it moves).
-2. Range-partition them on (card, arrival order).  Spark's range partitioner samples
-   the keys, so one card spreads over many ordered segments.  Sorting inside each
-   segment and ``monotonically_increasing_id`` give each row its place in the
-   segment; a small per-segment count table turns that into the card-wide arrival
-   position ``rn``.
+2. Range-partition them on (card, arrival order), so one card spreads over many
+   ordered segments, and store the rows with their segment and their place in it.
+   The segment boundaries are sampled, so they must be drawn once only: everything
+   later reads the stored rows.  A small per-segment count table turns the places into
+   the card-wide arrival position ``rn``.
 3. Cut each card into chunks of ``chunk_rows`` positions.  A chunk also receives the
    last rows of the chunk before it as read-only "halo" rows, enough for every bounded
    look-back (previous row, 10-row blocks, 20-row windows).  Running quantities that
@@ -20,8 +20,8 @@ Hot route, exact by construction:
    arrive as carried values from a per-chunk summary, prefix-combined over chunks.
 4. Run the same window chain per (card, chunk) as for normal cards, drop the halos.
 
-Every summary that is broadcast has one row per segment or chunk, so its size is
-bounded by (hot rows / chunk_rows) and is checked before use.
+Summaries have one row per card and segment or chunk.  They join without a hint:
+Spark broadcasts them while they are small and else shuffles by card and chunk.
 """
 
 from __future__ import annotations
@@ -33,24 +33,19 @@ from pyspark.sql import functions as F
 
 from cardsentry.config import RuleConfig, ScaleConfig
 from cardsentry.operators.sequence import card_features, with_profile
-
-# Upper bound on broadcast summary rows (segments or chunks of hot cards).
-MAX_SUMMARY_ROWS = 2_000_000
+from cardsentry.plans.workspace import stored
 
 
 def find_hot_keys(df: DataFrame, key: str, scale: ScaleConfig) -> tuple[list[int], int]:
     """Keys expected to hold more than ``hot_key_rows`` rows, and their estimated row total.
 
     A Bernoulli sample sees about 100 rows of a key at the threshold; keys seen at
-    least 50 times are hot.  The returned list is bounded by the sample size / 50.
+    least 50 times are hot.  That bounds the list by two keys per ``hot_key_rows`` rows.
     """
     fraction = scale.sample_fraction or min(1.0, 100.0 / max(scale.hot_key_rows, 1))
-    sampled = df.select(key).sample(False, fraction, scale.sample_seed)
-    counts = sampled.groupBy(key).count().filter(F.col("count") >= 50).orderBy(F.desc("count")).limit(scale.max_hot_keys)
-    rows = counts.collect()
-    keys = [r[key] for r in rows]
-    estimate = int(sum(r["count"] for r in rows) / fraction)
-    return keys, estimate
+    sampled = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, scale.sample_seed)
+    rows = sampled.groupBy(key).count().filter(F.col("count") >= 50).collect()
+    return [r[key] for r in rows], int(sum(r["count"] for r in rows) / fraction)
 
 
 def sequence_features(
@@ -65,19 +60,20 @@ def sequence_features(
     hot, estimate = find_hot_keys(tx, "card_id", scale)
     if not hot:
         return card_features(tx, cards, cfg, order)
-    is_hot = F.col("card_id").isin(hot)
-    normal = card_features(tx.filter(~is_hot), cards, cfg, order)
-    chunked = hot_card_features(tx.filter(is_hot), cards, cfg, order, scale, estimate)
+    hot_ids = tx.sparkSession.createDataFrame([(k,) for k in hot], "card_id bigint")
+    normal = card_features(tx.join(hot_ids, "card_id", "left_anti"), cards, cfg, order)
+    chunked = hot_card_features(tx.join(hot_ids, "card_id", "left_semi"), cards, cfg, order, scale, estimate)
     return normal.unionByName(chunked.select(*normal.columns))
 
 
 def _positions(hot: DataFrame, order: tuple[str, ...], segments: int) -> DataFrame:
     """Exact arrival position ``rn`` and card row count ``n`` for de-duplicated hot rows."""
-    ranged = (
+    ranged = stored(
         hot.repartitionByRange(segments, "card_id", *order)
         .sortWithinPartitions("card_id", *order)
         .withColumn("_seg", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_seg").cast("bigint"), 33))
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_seg").cast("bigint"), 33)),
+        "busy-cards",
     )
     seg = ranged.groupBy("card_id", "_seg").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy("card_id").orderBy("_seg")
@@ -87,7 +83,7 @@ def _positions(hot: DataFrame, order: tuple[str, ...], segments: int) -> DataFra
         F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
     )
     return (
-        ranged.join(F.broadcast(seg), ["card_id", "_seg"])
+        ranged.join(seg, ["card_id", "_seg"])
         .withColumn("rn", F.col("_offset") + F.col("_local") - F.col("_first"))
         .drop("_seg", "_local", "_first", "_offset")
     )
@@ -107,8 +103,6 @@ def hot_card_features(
     step = math.lcm(cfg.block_size, slide)
     chunk = max(step, (max(scale.chunk_rows, halo + 1) // step) * step)
     segments = max(1, math.ceil(estimate / chunk))
-    if segments > MAX_SUMMARY_ROWS:
-        raise ValueError("hot cards need more segments than the summary bound; raise chunk_rows")
 
     dedup = hot.dropDuplicates(["seq"])
     placed = with_profile(_positions(dedup, order, segments), cards).withColumn(
@@ -173,7 +167,7 @@ def hot_card_features(
     )
     # The seed (profile last activity) joins the earlier chunks' greatest times.
     seeds = placed.select("card_id", "profile_last_time").dropDuplicates(["card_id"])
-    carries = carries.join(F.broadcast(seeds), "card_id", "left")
+    carries = carries.join(seeds, "card_id", "left")
     pool = F.filter(F.concat(F.col("_tops"), F.array(F.col("profile_last_time"))), lambda x: x.isNotNull())
     top = F.slice(F.sort_array(pool, asc=False), 1, cfg.history_size)
     carries = carries.select(
@@ -182,7 +176,7 @@ def hot_card_features(
     )
     chunk_start = F.col("chunk") * chunk
     visible = ~F.col("is_halo") | (F.col("rn") >= chunk_start - slide)
-    final_rows = rows.join(F.broadcast(carries), ["card_id", "chunk"], "left").withColumn("mean_visible", visible)
+    final_rows = rows.join(carries, ["card_id", "chunk"], "left").withColumn("mean_visible", visible)
     final_rows = final_rows.withColumn("carry_sum", F.coalesce("carry_sum", F.lit(0.0)))
     out = card_features(final_rows, None, cfg, order, part, carry=True).filter(~F.col("is_halo"))
     return out.drop("chunk", "is_halo", "mean_visible", "carry_sum", "carry_mean", "carry_pos",

@@ -130,6 +130,7 @@ def card_features(
     if carry:
         # A halo row's own window was already counted in the carried value.
         df = df.withColumn("window_mean", F.when(F.col("mean_visible"), F.col("window_mean")))
+    df = df.withColumn("recent_mean", F.coalesce(F.last("window_mean", ignorenulls=True).over(before), carry_mean))
     df = df.withColumn(
         "baseline",
         F.when(
