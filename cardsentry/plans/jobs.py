@@ -110,11 +110,11 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("broker_time").alias("first_broker_time"),
         F.max("broker_time").alias("last_broker_time"),
     )
-    tx_msgs = feed.topic_messages(f, feed.TRANSACTIONS_TOPIC)
-    tx_items = feed.decode_transaction_items(tx_msgs)
-    good_tx = feed.transactions_from_items(tx_items).groupBy("msg_partition").agg(F.count(F.lit(1)).alias("good"))
-    bad_tx = feed.rejects_from_parts(tx_msgs, tx_items).groupBy("msg_partition").agg(F.count(F.lit(1)).alias("bad"))
-    tx_side = good_tx.join(bad_tx, "msg_partition", "full").withColumn("topic", F.lit(feed.TRANSACTIONS_TOPIC))
+    tx = feed.decode_transaction_messages(feed.topic_messages(f, feed.TRANSACTIONS_TOPIC))
+    tx_side = tx.groupBy("msg_partition").agg(
+        F.sum(feed.good_items(F.col("first_bad"), F.col("items"))).alias("good"),
+        F.count_if(F.col("items").isNull() | (F.col("first_bad") > 0)).alias("bad"),
+    ).withColumn("topic", F.lit(feed.TRANSACTIONS_TOPIC))
     al = feed.decode_alarm_messages(feed.topic_messages(f, feed.ALARMS_TOPIC))
     al_side = al.groupBy("msg_partition").agg(
         F.sum(F.when(F.col("valid"), 1).otherwise(0)).alias("good"),

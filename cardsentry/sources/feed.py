@@ -8,7 +8,7 @@ functions; no Python runs per message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.numbers import epoch_seconds_to_ts
@@ -85,6 +85,23 @@ def topic_messages(feed: DataFrame, topic: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- whole JSON texts
+def is_one_json_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value (false for NULL).
+
+    The parser stops after a complete value and ignores what follows.  So the text is
+    read as the first element of an array whose second one is the text's own hash, a
+    number that the text can't hold: anything else after the value moves or loses it.
+    """
+    end = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return F.coalesce(F.array_position(pair, end) == 2, F.lit(False))
+
+
+def _opens_with(text: Column, bracket: str) -> Column:
+    return text.rlike(rf"^\s*\{bracket}")
+
+
 # ---------------------------------------------------------------- transactions
 # One JSON parse per item: typed fields for the values (a quoted number, a float card
 # id or a missing key parse to NULL), variants only where "missing or null" must be
@@ -96,50 +113,66 @@ _TX_ITEM_SCHEMA = (
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
 
-def _message_items(messages: DataFrame) -> DataFrame:
-    """Adds ``raw_items``: the message's items as JSON texts (NULL when not an object or array)."""
-    v = F.col("msg_value")
-    as_array = F.from_json(v, "array<string>", JSON_OPTIONS)
-    is_object = F.from_json(v, "map<string,string>", JSON_OPTIONS).isNotNull()
-    return messages.withColumn("raw_items", F.when(as_array.isNotNull(), as_array).when(is_object, F.array(v)))
+def _item_texts(v: Column) -> Column:
+    """The elements of a JSON array as texts; an element that is a string becomes NULL.
+
+    A string that holds an object needs escaped quotes, so only messages with a
+    backslash pay for the typed reading that tells the two apart.
+    """
+    texts = F.from_json(v, "array<string>", JSON_OPTIONS)
+    typed = F.from_json(v, "array<variant>", JSON_OPTIONS)
+    unquoted = F.zip_with(texts, typed, lambda text, x: F.when(_vtype(x) != F.lit("STRING"), text))
+    return F.when(v.contains("\\"), unquoted).otherwise(texts)
 
 
 def _item_good(p: Column, item: Column) -> Column:
     anomaly_ok = _absent(p["anomaly"]) | (_vtype(p["anomaly"]) == F.lit("BOOLEAN"))
     type_ok = _absent(p["anomaly_type"]) | (_vtype(p["anomaly_type"]) == F.lit("STRING"))
-    good = F.json_object_keys(item).isNotNull() & p["card_id"].isNotNull() & p["user_id"].isNotNull()
+    good = _opens_with(item, "{") & p["card_id"].isNotNull() & p["user_id"].isNotNull()
     for name in _TX_NUMBER_FIELDS:
         good = good & _finite(p[name])
     return F.coalesce(good & anomaly_ok & type_ok, F.lit(False))
 
 
-def decode_transaction_items(messages: DataFrame) -> DataFrame:
-    """One row per item of each object-or-array message, with ``good`` and ``first_bad``.
+def decode_transaction_messages(messages: DataFrame) -> DataFrame:
+    """Each message with its typed ``items`` and ``first_bad``, for batches and streams alike.
 
-    ``first_bad`` is the position of the message's first bad item (NULL when all are
-    good).  It is a window over the message key; the messages arrive clustered by that
-    key from the de-duplication, so the window adds no shuffle.
+    ``is_json`` tells whether the message is one JSON value, ``items`` is NULL unless that
+    is an object or an array, and ``first_bad`` is the position (from 1) of the first
+    bad item, 0 when all are good.  The items stay inside the message's row, so nothing
+    is copied per item and no window is needed.
     """
-    items = _message_items(messages).filter(F.col("raw_items").isNotNull())
-    exploded = items.select(
-        *MESSAGE_KEY, "broker_time", "msg_value", F.size("raw_items").alias("n_items"),
-        F.posexplode("raw_items").alias("item_pos", "item"),
+    v = F.col("msg_value")
+    texts = F.when(F.col("is_json") & _opens_with(v, "{"), F.array(v)).when(
+        F.col("is_json") & _opens_with(v, "["), _item_texts(v)
+    )
+    return (
+        messages.select(*MESSAGE_KEY, "broker_time", "msg_value")
+        .withColumn("is_json", is_one_json_value(v))
+        .withColumn("_texts", texts)
+        .withColumn("_parsed", F.transform("_texts", lambda x: F.struct(
+            x.alias("text"), F.from_json(x, _TX_ITEM_SCHEMA, JSON_OPTIONS).alias("p"))))
+        .withColumn("first_bad", F.array_position(
+            F.transform("_parsed", lambda e: _item_good(e["p"], e["text"])), F.lit(False)))
+        .withColumn("items", F.col("_parsed.p"))
+        .drop("_texts", "_parsed")
     )
-    parsed = exploded.withColumn("p", F.from_json(F.col("item"), _TX_ITEM_SCHEMA, JSON_OPTIONS))
-    flagged = parsed.withColumn("good", _item_good(F.col("p"), F.col("item")))
-    w = Window.partitionBy(*MESSAGE_KEY)
-    return flagged.withColumn("first_bad", F.min(F.when(~F.col("good"), F.col("item_pos"))).over(w))
+
+
+def good_items(first_bad: Column, items: Column) -> Column:
+    """How many items stand before the first bad one."""
+    return F.when(items.isNull(), 0).when(first_bad == 0, F.size(items)).otherwise(first_bad - 1)
 
 
 def _item_seq(partition: Column, offset: Column, pos: Column) -> Column:
     return (F.shiftleft(partition.cast("bigint"), 32) + offset) * F.lit(1024) + pos.cast("bigint")
 
 
-def transactions_from_items(items: DataFrame) -> DataFrame:
+def transactions_of(decoded: DataFrame) -> DataFrame:
     """Typed rows of the items before each message's first bad item."""
-    kept = items.filter(F.col("first_bad").isNull() | (F.col("item_pos") < F.col("first_bad")))
+    kept = F.slice("items", F.lit(1), good_items(F.col("first_bad"), F.col("items")).cast("int"))
     p = F.col("p")
-    return kept.select(
+    return decoded.select(*MESSAGE_KEY, "broker_time", F.posexplode(kept).alias("item_pos", "p")).select(
         _item_seq(F.col("msg_partition"), F.col("msg_offset"), F.col("item_pos")).alias("seq"),
         "msg_partition",
         "msg_offset",
@@ -160,21 +193,19 @@ def transactions_from_items(items: DataFrame) -> DataFrame:
 REJECT_COLUMNS = ["msg_partition", "msg_offset", "broker_time", "reason", "item_pos", "dropped_items", "msg_value"]
 
 
-def rejects_from_parts(messages: DataFrame, items: DataFrame) -> DataFrame:
+def rejects_of(decoded: DataFrame) -> DataFrame:
     """Messages that lose items: not JSON, not an object or array, or with a bad item."""
-    v = F.col("msg_value")
-    scalar = F.try_parse_json(v).isNotNull() | F.trim(v).isin("NaN", "Infinity", "-Infinity")
-    unusable = _message_items(messages).filter(F.col("raw_items").isNull()).select(
-        *MESSAGE_KEY, "broker_time",
-        F.when(scalar, F.lit("not_object_or_array")).otherwise(F.lit("invalid_json")).alias("reason"),
-        F.lit(None).cast("int").alias("item_pos"), F.lit(None).cast("int").alias("dropped_items"), "msg_value",
+    bad_item = F.col("first_bad") > 0
+    reason = (
+        F.when(~F.col("is_json"), "invalid_json").when(F.col("items").isNull(), "not_object_or_array")
+        .when(bad_item, "bad_item")
     )
-    bad = items.filter(F.col("item_pos") == F.col("first_bad")).select(
-        *MESSAGE_KEY, "broker_time", F.lit("bad_item").alias("reason"),
-        F.col("first_bad").cast("int").alias("item_pos"),
-        (F.col("n_items") - F.col("first_bad")).cast("int").alias("dropped_items"), "msg_value",
+    return decoded.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        *MESSAGE_KEY, "broker_time", "reason",
+        F.when(bad_item, F.col("first_bad") - 1).cast("int").alias("item_pos"),
+        F.when(bad_item, F.size("items") - F.col("first_bad") + 1).cast("int").alias("dropped_items"),
+        "msg_value",
     )
-    return unusable.unionByName(bad).select(*REJECT_COLUMNS)
 
 
 def parse_transactions(feed: DataFrame) -> DataFrame:
@@ -183,13 +214,12 @@ def parse_transactions(feed: DataFrame) -> DataFrame:
     seq = (msg_partition * 2^32 + msg_offset) * 1024 + item_pos, so ascending seq is
     arrival order within a partition.
     """
-    return transactions_from_items(decode_transaction_items(topic_messages(feed, TRANSACTIONS_TOPIC)))
+    return transactions_of(decode_transaction_messages(topic_messages(feed, TRANSACTIONS_TOPIC)))
 
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
     """Quarantine: Transactions messages that parse_transactions does not yield completely."""
-    msgs = topic_messages(feed, TRANSACTIONS_TOPIC)
-    return rejects_from_parts(msgs, decode_transaction_items(msgs))
+    return rejects_of(decode_transaction_messages(topic_messages(feed, TRANSACTIONS_TOPIC)))
 
 
 # ---------------------------------------------------------------- alarms
@@ -231,7 +261,7 @@ def decode_alarm_messages(messages: DataFrame) -> DataFrame:
     """Alarms messages to the wide alarm record plus ``valid`` (object with card, time, type)."""
     v = F.col("msg_value")
     p = F.from_json(v, _ALARM_SCHEMA, JSON_OPTIONS)
-    is_object = F.from_json(v, "map<string,string>", JSON_OPTIONS).isNotNull()
+    is_object = _opens_with(v, "{") & is_one_json_value(v)
     card_id = variant_long(p["card_id"])
     alarm_seconds = variant_double(p["alarm_time"])
     alarm_type = variant_string(p["alarm_type"])

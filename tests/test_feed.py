@@ -91,6 +91,26 @@ def test_parse_cases(spark):
     }
 
 
+def test_only_whole_json_and_real_objects_count(spark):
+    # Made-up, deliberately broken messages: text after the value, objects written as strings.
+    item = '{"card_id": 1, "user_id": 2, "value": 5.5, "latitude": 1, "longitude": 2, "timestamp": 100, "available_limit": 9}'
+    quoted = json.dumps(item)
+    values = [
+        f" {item}\n", f"{item} xyz", f"{item}{item}", f"[{item}] ]", f"{item} }}", f"{item}, {item}", f'{item}, "m": {item}',
+        f"[{item}, {quoted}]", quoted, f"[[{item}]]", item.replace("5.5", "NaN"), "NaN", "", "[null]",
+        item[:-1] + ', "anomaly_type": "a\\"b"}', f"[{item[:-1]}, \"note\": \"\\u00e9\"}}, {item}]", f"[{item}",
+    ]
+    rows = [("Transactions", 0, i, None, v, None) for i, v in enumerate(values)]
+    rows += [("Alarms", 0, i, None, '{"alarm_type": "X", "alarm_time": 5, "card_id": 1}' + tail, None)
+             for i, tail in enumerate(["", " ", " x", "{}", "}"])]
+    f = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset bigint, msg_key string, msg_value string, broker_time timestamp")
+    good, rejects = python_parse([(0, i, v) for i, v in enumerate(values)])
+    got = sorted((r.msg_partition, r.msg_offset, r.item_pos, r.card_id, r.value) for r in feed.parse_transactions(f).collect())
+    assert got == good
+    assert {(r.msg_partition, r.msg_offset): r.reason for r in feed.rejected_messages(f).collect()} == rejects
+    assert sorted(r.msg_offset for r in feed.parse_alarms(f).collect()) == [0, 1]
+
+
 def test_band_is_strict_and_first_arrival_wins(spark):
     import datetime as dt
 
