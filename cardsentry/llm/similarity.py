@@ -220,13 +220,20 @@ def _candidate_edges(profiles: DataFrame) -> DataFrame:
 
 def linked_groups(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """(id, id) links that connect what similar sets connect, found with a token-group matrix."""
-    matrix: dict[int, tuple[int, ...]] = {}  # shingle: groups whose union holds it
+    if not sets:
+        return []
+    # Shingles become small numbers, so that the matrix is one list instead of a large dict.
+    known = np.concatenate(sets)
+    known.sort()
+    known = known[np.concatenate([[True], known[1:] != known[:-1]])[: len(known)]]
+    sets = [np.searchsorted(known, s).astype("int32") for s in sets]
+    matrix: list[tuple[int, ...]] = [()] * len(known)  # by shingle: groups whose union holds it
     groups: list[list[np.ndarray]] = []  # sets of the members; each is linked with another one
     smallest, leader, links = [], [], []
     for i in sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i])):
         tokens = sets[i].tolist()
         own, size = set(tokens), len(tokens)
-        bound = Counter(g for t in tokens for g in matrix.get(t, ()))
+        bound = Counter(g for t in tokens for g in matrix[t])
         home = None
         for g, overlap in bound.most_common():
             # An intersection of 80 % of the union is at least 80/180 of both sizes.
@@ -246,9 +253,9 @@ def linked_groups(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int
         groups[home].append(sets[i])
         alone = (home,)  # one object for all shingles that only this group holds
         for t in tokens:
-            holders = matrix.setdefault(t, alone)
+            holders = matrix[t]
             if home not in holders:
-                matrix[t] = (*holders, home)
+                matrix[t] = (*holders, home) if holders else alone
     return links
 
 
