@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 # Similarity is compared in whole numbers: 100 * intersection >= 80 * union.
 PERCENT = 80
 # Text hashed at once in a task, in bytes, and shingles of a cluster compared in one task.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 BLOCK_SHINGLES = 2_000_000
 # Leading shingles beyond the first fifth, in percent of all; linked texts share most of as many.
 MORE_LEADING = 10
