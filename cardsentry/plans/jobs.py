@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.config import RuleConfig, ScaleConfig
-from cardsentry.operators import approx, matching, monitor, profiles, reports, rules, validation
+from cardsentry.operators import approx, cases, matching, monitor, profiles, reports, rules, sharing, validation, velocity
 from cardsentry.operators.hotkeys import sequence_features
 from cardsentry.operators.multicard import multi_card_distance as _multi_card_distance
 from cardsentry.plans.detection import detect_alarms
-from cardsentry.plans.workspace import new_run_dir, work_root
+from cardsentry.plans.workspace import new_run_dir, stored, work_root
 from cardsentry.sources import feed, sinks, tables
 from cardsentry.sources.profiles import load_cards as _load_cards
 from cardsentry.sources.profiles import load_users as _load_users
@@ -220,9 +220,9 @@ def all_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "alarms")
     alarms = detect(spark, data_dir)
     alarms.write.parquet(f"{out}/table")
-    stored = spark.read.parquet(f"{out}/table")
-    sinks.write_messages(sinks.alarm_messages(stored), f"{out}/messages")
-    return stored
+    written = spark.read.parquet(f"{out}/table")
+    sinks.write_messages(sinks.alarm_messages(written), f"{out}/messages")
+    return written
 
 
 def write_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +383,32 @@ def missed_labelled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.missed_labelled_anomalies(detect(spark, data_dir), _tx(spark, data_dir))
 
 
+def alarm_cases(spark: SparkSession, data_dir: str, gap: float = 3600.0) -> DataFrame:
+    """Each card's alarms, gathered into cases of alarms at most ``gap`` seconds apart."""
+    amounts = tables.distinct_transactions(_tx(spark, data_dir).select("seq", "value"))
+    return cases.alarm_cases(stored(detect(spark, data_dir), "alarms"), amounts, gap)
+
+
+# ---------------------------------------------------------------- use of cards
+def _all_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct transactions of the history and of what landed after it."""
+    tx = [_tx(spark, data_dir), tables.read_recent_transactions(spark, data_dir)]
+    old, new = (tables.distinct_transactions(t.select("seq", "ts", "card_id", "user_id")) for t in tx)
+    return old.unionByName(new)
+
+
+def user_card_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sharing.user_card_sharing(_all_uses(spark, data_dir))
+
+
+def card_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sharing.card_sharing_rings(_all_uses(spark, data_dir))
+
+
+def card_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.card_velocity_profile(tables.distinct_transactions(_tx(spark, data_dir).select("seq", "card_id", "ts", "value")))
+
+
 # ---------------------------------------------------------------- learned detectors
 def anomaly_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the hold-out transactions (seq divisible by 5) from a model of the feed's labels."""

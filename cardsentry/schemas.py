@@ -22,6 +22,21 @@ TXN_HISTORY = T.StructType(
 )
 TXN_COLUMNS = [f.name for f in TXN_HISTORY.fields]
 
+# Transactions that landed later carry no labels.
+TXN_RECENT = T.StructType(TXN_HISTORY.fields[:-2])
+
+# A record as a broker hands it over.
+BROKER_RECORD = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
 TXN_FEED = T.StructType(
     [
         T.StructField("topic", T.StringType()),

@@ -76,6 +76,15 @@ def route_feed(feed: DataFrame, with_alarms: bool = True) -> DataFrame:
     )
 
 
+def from_records(records: DataFrame) -> DataFrame:
+    """Records as a broker hands them over (binary key and value), in the columns of a landed feed."""
+    return records.select(
+        "topic", F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"),
+        F.col("timestamp").alias("broker_time"),
+    )
+
+
 def topic_messages(feed: DataFrame, topic: str) -> DataFrame:
     """One topic's messages, a redelivered message once."""
     return (

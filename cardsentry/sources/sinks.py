@@ -46,14 +46,19 @@ def write_messages(messages: DataFrame, path: str, order_by: str | None = None)
     out.write.mode("overwrite").parquet(path)
 
 
-def write_kafka(messages: DataFrame, bootstrap: str, topic: str, key: str | None = None) -> None:
-    """Publish messages to a broker topic (needs the Kafka connector on the class path)."""
-    cols = [F.col("msg_value").alias("value")]
-    if key:
-        cols.append(F.col(key).alias("key"))
-    messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option(
-        "topic", topic
-    ).save()
+def alarm_records(alarms: DataFrame) -> DataFrame:
+    """Alarms as broker records of the Alarms topic, without a key."""
+    return alarm_messages(alarms).select(F.lit("Alarms").alias("topic"), F.lit(None).cast("string").alias("key"), F.col("alarm_json").alias("value"))
+
+
+def transaction_records(tx: DataFrame) -> DataFrame:
+    """Transactions as broker records of the Transactions topic, keyed by user id."""
+    return transaction_messages(tx).select(F.lit("Transactions").alias("topic"), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+def write_kafka(records: DataFrame, brokers: str) -> None:
+    """Publish records (topic, key, value) to their topics (needs the Kafka connector on the class path)."""
+    records.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
 
 
 def write_table(df: DataFrame, path: str, force: bool = False) -> None:

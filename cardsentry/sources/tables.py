@@ -8,6 +8,7 @@ from cardsentry import schemas
 
 _TABLE_SCHEMAS = {
     "txn_history": schemas.TXN_HISTORY,
+    "txn_recent": schemas.TXN_RECENT,
     "txn_feed": schemas.TXN_FEED,
     "card_export": schemas.CARD_EXPORT,
     "user_export": schemas.USER_EXPORT,
@@ -28,6 +29,11 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_history")
 
 
+def read_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions landed after the history; the same seq may land more than once."""
+    return read_table(spark, data_dir, "txn_recent")
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_feed")
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("txn_history", "card_export", "user_export", "txn_feed")
+TABLES = ("txn_history", "card_export", "user_export", "txn_feed", "txn_recent")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
