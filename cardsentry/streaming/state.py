@@ -13,19 +13,17 @@ depend on where micro-batches are cut.
 from __future__ import annotations
 
 import json
-import math
-from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 
 from cardsentry.config import RuleConfig
 from cardsentry.functions import workers
+from cardsentry.operators.multicard import arrive, haversine, round2
 
 # The fold runs inside Python workers; ship this module with the function.
 workers.ship_with_functions(__name__)
 
 US = 1_000_000
-EARTH_RADIUS_KM = 6371.0
 
 INPUT_COLUMNS = [
     "kind", "key", "seq", "arrival_us", "ts_us", "value", "card_id", "user_id", "latitude", "longitude",
@@ -46,16 +44,6 @@ OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
 STATE_SCHEMA = "blob string"
 
 
-def haversine(lat1, lon1, lat2, lon2):
-    p1, p2 = math.radians(lat1), math.radians(lat2)
-    a = math.sin(math.radians(lat2 - lat1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * math.atan2(math.sqrt(a), math.sqrt(max(0.0, 1 - a)))
-
-
-def round2(x: float) -> float:
-    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-
-
 def _none(x):
     if x is None:
         return None
@@ -163,26 +151,11 @@ class UserMachine:
         if lat is None or lon is None:
             return
         t, c = r["ts_us"], r["card_id"]
-        h = self.s["h"]
-        pos = len(h)
-        while pos > 0 and h[pos - 1][0] > t:
-            pos -= 1
-        h.insert(pos, [t, c, lat, lon])
-        for k in range(len(h) - 1):
-            t2, c2, la2, lo2 = h[k]
-            if c2 == c or t2 == t:
-                continue
-            dt = abs(t - t2) / US
-            km = haversine(lat, lon, la2, lo2)
-            speed = km / (dt / 3600.0)
-            if speed >= self.cfg.multi_card_kmh:
-                out.append({"alarm_type": "MultiCardDistance", "alarm_time_us": t, "card_id": c, "seq": r["seq"],
-                            "user_id": r["user_id"], "card_id_2": c2, "lat1": lat, "lon1": lon, "lat2": la2,
-                            "lon2": lo2, "time_diff_seconds": dt, "distance_km": round2(km),
-                            "estimated_speed_kmh": round2(speed)})
-                self.s["h"] = []
-                return
-        self.s["h"] = h[-self.cfg.history_size:]
+        if found := arrive(self.s["h"], t, c, lat, lon, self.cfg.multi_card_kmh, self.cfg.history_size):
+            c2, la2, lo2, dt, km, speed = found
+            out.append({"alarm_type": "MultiCardDistance", "alarm_time_us": t, "card_id": c, "seq": r["seq"],
+                        "user_id": r["user_id"], "card_id_2": c2, "lat1": lat, "lon1": lon, "lat2": la2,
+                        "lon2": lo2, "time_diff_seconds": dt, "distance_km": km, "estimated_speed_kmh": speed})
 
 
 CARD_RULES = {"RapidTransactions", "PinAvoidance", "ImpossibleTravel", "ManyTransactionsNoPin",

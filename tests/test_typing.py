@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 from cardsentry.functions.geo import haversine_km
 from cardsentry.functions.numbers import strict_double, strict_long
 from cardsentry.operators.monitor import hourly_frequency
-from cardsentry.operators.multicard import _haversine
+from cardsentry.operators.multicard import haversine
 from cardsentry.plans import jobs
 from cardsentry.sources.profiles import decode_card_list
-from cardsentry.streaming.state import haversine
 
 
 def test_opposite_points_are_half_the_globe_apart(spark):
     here, there = (-43.5577, -28.4859), (43.5577, 151.5141)
     km = spark.range(1).select(haversine_km(*[F.lit(x) for x in (*here, *there)])).first()[0]
-    assert all(abs(x - 20015.09) < 0.1 for x in (km, _haversine(*here, *there), haversine(*here, *there)))
+    assert all(abs(x - 20015.09) < 0.1 for x in (km, haversine(*here, *there)))
 
 
 def test_numbers_lose_white_space_and_must_be_whole(spark):
