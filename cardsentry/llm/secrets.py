@@ -3,8 +3,8 @@
 Three patterns find assignments, access keys and hex keys.  Beyond them, every long run of
 key characters gets a battery of randomness tests over the symbols of its inferred
 encoding.  A run is a discovery when nothing speaks against uniform symbols (chi-squared,
-runs and serial correlation) and its symbols repeat so rarely that text would hardly do
-so by chance.  Short runs often look random by chance, so the false-discovery rate is
+runs and serial correlation) and words, names and numbers would hardly ever spell it, which
+includes how rarely they keep to the few symbols of its encoding.  Short runs often look random by chance, so the false-discovery rate is
 controlled within each class of lengths, over the whole corpus.
 """
 
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import erfc, log, log10, sqrt
+from math import erfc, exp, log, log10, sqrt
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pandas as pd
@@ -33,13 +34,23 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 # Encodings in the order they are tried: name, what a run must look like, symbols.
 ENCODINGS = (
-    ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), "0123456789abcdef"),
+    ("hex", re.compile(r"[0-9a-f]+"), "0123456789abcdef"),
+    ("upper-case hex", re.compile(r"[0-9A-F]+"), "0123456789ABCDEF"),
     ("base32", re.compile(r"[A-Z2-7]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("lower", re.compile(r"[a-z0-9]+"), "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("upper", re.compile(r"[A-Z0-9]+"), "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("base64", re.compile(r"[A-Za-z0-9+/_-]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
-# Chance that two letters of ordinary text are equal, and that three are (European languages).
-TEXT_PAIR, TEXT_TRIPLE = 0.066, 0.0055
+# Text as a chain of lower-case letters, capitals, digits and marks: how often each kind follows
+# each, and the shares of the symbols within a kind (letters a to z in percent of English text).
+TEXT_KINDS = (ascii_lowercase, ascii_uppercase, digits, "+/_-")
+FOLLOWS = np.log([[0.86, 0.04, 0.04, 0.06], [0.40, 0.50, 0.05, 0.05], [0.06, 0.04, 0.80, 0.10], [0.45, 0.20, 0.30, 0.05]])
+LETTER_SHARES = np.array(
+    [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.15, 2.0, 0.07]
+)
+WITHIN_KIND = np.log(np.concatenate([LETTER_SHARES / LETTER_SHARES.sum()] * 2 + [np.full(10, 1 / 10), np.full(4, 1 / 4)]))
+KIND_OF = np.repeat(np.arange(4), [len(kind) for kind in TEXT_KINDS])
+PLACE = {symbol: i for i, symbol in enumerate("".join(TEXT_KINDS))}
 # A run of random symbols fails one of the three tests with this probability.
 ALPHA = 0.001
 FALSE_DISCOVERIES = 0.01
@@ -51,19 +62,29 @@ def _two_sided(z: float) -> float:
     return erfc(abs(z) / sqrt(2))
 
 
+def _text_chance(run: str, symbols: int) -> float:
+    """Bound on the chance that text looks at least as much like a key of so many symbols as the run does.
+
+    It is the run's probability as text over that as a random key.  In text, this ratio is
+    below any p with a chance of p at most.
+    """
+    places = np.array([PLACE[c] for c in run])
+    kinds = KIND_OF[places]
+    as_text = WITHIN_KIND[places].sum() + FOLLOWS[kinds[:-1], kinds[1:]].sum() - log(len(TEXT_KINDS))
+    as_key = -len(run) * log(symbols) - log(len(ENCODINGS))
+    return exp(min(0.0, as_text - as_key))
+
+
 def randomness(run: str) -> tuple[float, float] | None:
     """(p_random, p_text) of a run of key characters, or None if it holds no digit or only digits.
 
     p_random is the smallest p-value, times three, of the tests for uniform and independent
-    symbols; p_text the chance that text of this length repeats its symbols as rarely.
+    symbols; p_text bounds the chance that text looks as much like a key in the run's encoding.
     """
     if not re.search(r"\d", run) or run.isdigit():
         return None
     symbols = next(alphabet for _, shape, alphabet in ENCODINGS if shape.fullmatch(run))
-    if len(symbols) == 16:
-        run = run.lower()
-    run = run.replace("-", "+").replace("_", "/")
-    x = np.array([symbols.index(c) for c in run])
+    x = np.array([symbols.index(c) for c in run.replace("-", "+").replace("_", "/")])
     n, k = len(x), len(symbols)
     counts = np.bincount(x, minlength=k)
     # Wilson-Hilferty turns the chi-squared statistic into a normal one.
@@ -76,10 +97,7 @@ def randomness(run: str) -> tuple[float, float] | None:
     centred = x - (k - 1) / 2
     serial = (centred[1:] * centred[:-1]).sum() / ((k * k - 1) / 12)
     p_serial = _two_sided(serial / sqrt(n - 1))
-    pairs = (counts * (counts - 1)).sum() / (n * (n - 1))
-    deviation = sqrt(4 * (TEXT_TRIPLE - TEXT_PAIR**2) / n + 2 * TEXT_PAIR * (1 - TEXT_PAIR) / (n * (n - 1)))
-    p_text = 0.5 * erfc((TEXT_PAIR - pairs) / deviation / sqrt(2))
-    return min(1.0, 3 * min(p_chi, p_runs, p_serial)), p_text
+    return min(1.0, 3 * min(p_chi, p_runs, p_serial)), _text_chance(run, k)
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
