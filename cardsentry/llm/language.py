@@ -49,6 +49,11 @@ def split_words(text: str) -> list[str]:
     return words
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def _hashes(codes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each length, the hashes of the substrings of that length that end at each place."""
     own = codes.astype("uint64") * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)

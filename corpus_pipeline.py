@@ -16,11 +16,14 @@ from cardsentry.plans.workspace import stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letters; a missing lang becomes the identified one."""
+    """Drop documents without any letters; a missing lang becomes the identified one.
+
+    Where no document has a lang to learn from, a missing one becomes ``und``.
+    """
     model = language.train(docs, language.default_vocabulary())
-    found = docs.withColumn("_found", language.predictor(spark, model)(F.col("text")))
-    kept = found.where(F.col("_found.lang_pred") != language.UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
+    written = docs.where(language.has_letters(F.col("text")))
+    found = written.withColumn("_found", language.predictor(spark, model)(F.col("text")))
+    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
