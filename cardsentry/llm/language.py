@@ -28,7 +28,7 @@ TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.1
 TEXTS_AT_ONCE = 500
 SPACE = "▁"
-LONGEST_PIECE, LONGEST_WORD = 8, 32
+LONGEST_WORD = 32
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose scores a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 500_000
@@ -38,7 +38,7 @@ def load_pieces(vocabulary: str) -> list[str]:
     """Pieces of a SentencePiece model that can occur in a word."""
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     ids = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return [p for p in map(model.id_to_piece, ids) if len(p) <= LONGEST_PIECE and SPACE not in p[1:]]
+    return [p for p in map(model.id_to_piece, ids) if SPACE not in p[1:]]
 
 
 def split_words(text: str) -> list[str]:
@@ -80,7 +80,8 @@ class PieceModel:
         # Two more rows: no such piece, and a character outside the vocabulary.
         self.table = np.vstack([table, np.zeros(len(languages)), np.full(len(languages), table.min(initial=1))])
         self.lookup = {}
-        for length in range(1, LONGEST_PIECE + 1):
+        self.longest = max(map(len, pieces), default=1)
+        for length in range(1, self.longest + 1):
             own = [p for p in pieces if len(p) == length]
             ends = _codes("".join(own))
             hashed = next((h for n, h in _hashes(ends, length) if n == length))[length - 1 :: length]
@@ -95,7 +96,7 @@ class PieceModel:
     def _rows(self, codes: np.ndarray) -> list[np.ndarray]:
         """For each length, the table rows of the pieces of that length that end at each character."""
         found = []
-        for length, hashed in _hashes(codes, LONGEST_PIECE):
+        for length, hashed in _hashes(codes, self.longest):
             keys, rows = self.lookup[length]
             missing = len(self.table) - (1 if length == 1 else 2)
             if not len(keys):
@@ -121,7 +122,7 @@ class PieceModel:
             total = np.zeros((active, len(self.languages)))
             for length in range(1, len(ways) + 1):
                 total += ways[-length][:active] * self.table[rows[length - 1][place]]
-            ways = [*ways[1 - LONGEST_PIECE :], total]
+            ways = [*ways, total][-self.longest :]
             longer = int(np.searchsorted(-sizes, -end, "left"))
             result[np.array(order[longer:active], dtype=int)] = np.log(total[longer:])
         return result
