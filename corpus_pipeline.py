@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from cardsentry.llm import decontamination, language, packing, secrets, similarity
 from cardsentry.plans.workspace import stored
 
+# Probability from which an identified language replaces a given one.
+SURE = 0.99
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letters; a missing lang becomes the identified one.
+    """Drop documents without any letters, and write the identified language into lang.
 
-    Where no document has a lang to learn from, a missing one becomes ``und``.
+    A given lang stays where the model is unsure, or never learned that language.  Where no
+    document has a lang to learn from, a missing one becomes ``und``.
     """
     model = language.train(docs, language.default_vocabulary())
     written = docs.where(language.has_letters(F.col("text")))
     found = written.withColumn("_found", language.predictor(spark, model)(F.col("text")))
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
+    sure = (F.col("_found.score") >= SURE) & F.col("lang").isin(model.languages)
+    lang = F.when(F.col("lang").isNull() | sure, F.col("_found.lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", lang).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
