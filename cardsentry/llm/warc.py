@@ -75,6 +75,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
     the smallest page_id is stored; the others are revisit records that refer to it.
     """
     payload = F.coalesce("html", F.lit(""))
+    # A page_id may be missing, or come again with another payload.
+    row_key = F.concat_ws("/", F.col("page_id").cast("string"), F.sha2(payload, 256)).alias("row_key")
     seen = stored(
         pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).cast("long").alias("bytes")),
         "payloads",
@@ -84,14 +86,17 @@ def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
     )
     repeated = stored(repeated.where("n > 1").drop("n"), "repeated-payloads")
     known = seen.join(repeated, "digest", "left").select(
-        "page_id", "digest", "bytes", F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to")
+        F.concat_ws("/", F.col("page_id").cast("string"), "digest").alias("row_key"),
+        "digest",
+        "bytes",
+        F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"),
     )
     total = known.agg(F.sum("bytes")).first()[0] or 0
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.lit(captured_at).alias("captured_at"))
+    rows = pages.select(row_key, "page_id", "url", payload.alias("payload"), F.lit(captured_at).alias("captured_at"))
     # Both sides are dealt as the archives need them, so the payloads move once.
     archives = total // ARCHIVE_BYTES + 1
-    about = known.dropDuplicates(["page_id"]).repartition(archives, "page_id")
-    runs = rows.repartition(archives, "page_id").join(about, "page_id").sortWithinPartitions(url_key(F.col("url")), "page_id")
+    about = known.dropDuplicates(["row_key"]).repartition(archives, "row_key")
+    runs = rows.repartition(archives, "row_key").join(about, "row_key").sortWithinPartitions(url_key(F.col("url")), "page_id")
     runs.select(_record()).write.option("lineSep", END * 2).option("compression", "gzip").text(path)
 
 
