@@ -12,6 +12,7 @@ from cardsentry.llm import (
     decontamination,
     html,
     language,
+    multiindex,
     packing,
     secrets,
     sharding,
@@ -101,6 +102,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty vectors with the largest inner product for every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return multiindex.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' places in 24 shards of near-equal bytes."""
     return sharding.assign_shards(_table(spark, data_dir, "documents"), 24).select(
