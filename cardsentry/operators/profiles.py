@@ -116,7 +116,12 @@ def upsert_card_profiles(cards: DataFrame, tx: DataFrame, features: DataFrame) -
     ``features`` is ``card_features`` of the same transactions (for the baselines).
     """
     agg = last_arrivals(tx).select("card_id", "tx_count", "max_ts")
-    j = cards.join(agg, "card_id", "left").join(latest_baselines(features), "card_id", "left")
+    return with_activity(cards, agg.join(latest_baselines(features), "card_id", "left"))
+
+
+def with_activity(cards: DataFrame, activity: DataFrame) -> DataFrame:
+    """Profiles brought up to date by card summaries: tx_count, max_ts and latest_mean."""
+    j = cards.join(activity, "card_id", "left")
     has = F.col("tx_count").isNotNull()
     return j.select(
         "card_id",

@@ -5,14 +5,19 @@ twice: keyed ("card", card_id) for the card rules and ("user", user_id) for the
 multi-card rule.  Per key the state is small and bounded: the previous arrival, the
 previous positioned arrival, the running block count, the last window_size - 1 rows,
 the carried baseline, the history of the five greatest times (card) or the five
-latest-by-time entries (user).  Within a micro-batch a key's rows are processed in
-arrival order (broker_time, seq), continuing from the stored state, so results do not
-depend on where micro-batches are cut.
+latest-by-time entries (user).
+
+Rules depend on arrival order (broker_time, seq), and partitions of the broker may run ahead
+of each other.  So a key's new rows wait in its state until the frontier, the time that every
+partition has passed, has reached them.  Then they are taken in order, and the result depends
+neither on where micro-batches are cut nor on which partition is faster.  What still waits
+when a job ends can be read from its state.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 
 import pandas as pd
 
@@ -25,11 +30,6 @@ workers.ship_with_functions(__name__)
 
 US = 1_000_000
 
-INPUT_COLUMNS = [
-    "kind", "key", "seq", "arrival_us", "ts_us", "value", "card_id", "user_id", "latitude", "longitude",
-    "profile_avg", "profile_last_us",
-]
-
 OUTPUT_FIELDS = [
     ("alarm_type", "string"), ("alarm_time_us", "bigint"), ("card_id", "bigint"), ("seq", "bigint"),
     ("user_id", "bigint"), ("previous_transaction_time_us", "bigint"), ("current_transaction_time_us", "bigint"),
@@ -38,7 +38,7 @@ OUTPUT_FIELDS = [
     ("time_diff_sec", "double"), ("estimated_speed_kmh", "double"), ("count", "bigint"), ("average", "double"),
     ("window_no", "bigint"), ("burst_start_us", "bigint"), ("transactions_in_burst", "bigint"),
     ("card_id_2", "bigint"), ("lat1", "double"), ("lon1", "double"), ("lat2", "double"), ("lon2", "double"),
-    ("time_diff_seconds", "double"),
+    ("time_diff_seconds", "double"), ("arrival_us", "bigint"),
 ]
 OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
 STATE_SCHEMA = "blob string"
@@ -60,7 +60,7 @@ class CardMachine:
 
     def __init__(self, cfg: RuleConfig, state: dict | None, rules: set[str]):
         self.cfg, self.rules = cfg, rules
-        self.s = state or {"n": 0, "prev": None, "pos": None, "blk": 0, "buf": [], "carry": None, "hist": None}
+        self.s = state or {"n": 0, "prev": None, "pos": None, "blk": 0, "buf": [], "carry": None, "hist": None, "last": None}
 
     def step(self, r: dict, out: list) -> None:
         cfg, s = self.cfg, self.s
@@ -70,7 +70,7 @@ class CardMachine:
             seed = _none(r["profile_last_us"])
             s["hist"] = [int(seed)] if seed is not None else []
         rn = s["n"]
-        base = {"card_id": card, "seq": seq, "alarm_time_us": ts}
+        base = {"card_id": card, "seq": seq, "alarm_time_us": ts, "arrival_us": r["arrival_us"]}
         prev = s["prev"]
         if prev is not None:
             dt = (ts - prev[1]) / US
@@ -99,16 +99,16 @@ class CardMachine:
         if rn % cfg.block_size == cfg.block_size - 1 and s["blk"] >= cfg.block_min_count and "ManyTransactionsNoPin" in self.rules:
             out.append({**base, "alarm_type": "ManyTransactionsNoPin", "count": s["blk"]})
         # Sliding windows.
-        members = s["buf"] + [[seq, ts, v]]
+        members = s["buf"] + [[seq, ts, v, r["arrival_us"]]]
         size, slide = cfg.window_size, cfg.window_slide
         if rn >= size - 1 and (rn - (size - 1)) % slide == 0:
             k = (rn - (size - 1)) // slide
             avg = _none(r["profile_avg"])
             baseline = s["carry"] if s["carry"] is not None else avg
             if baseline is not None and "TransactionTenTimesTheAverage" in self.rules:
-                for m_seq, m_ts, m_v in members:
+                for m_seq, m_ts, m_v, m_arrival in members:
                     if m_v >= cfg.average_factor * baseline:
-                        out.append({"card_id": card, "seq": m_seq, "alarm_time_us": m_ts,
+                        out.append({"card_id": card, "seq": m_seq, "alarm_time_us": m_ts, "arrival_us": m_arrival,
                                     "alarm_type": "TransactionTenTimesTheAverage", "value": m_v,
                                     "average": baseline, "window_no": k})
             nonneg = [m[2] for m in members if m[2] >= 0]
@@ -132,10 +132,11 @@ class CardMachine:
                     else:
                         break
                 if count >= 2:
-                    out.append({"card_id": card, "seq": seq, "alarm_time_us": hist[start],
+                    out.append({**base, "alarm_time_us": hist[start],
                                 "alarm_type": "DormantCardActivity", "burst_start_us": hist[start],
                                 "transactions_in_burst": count})
         s["prev"] = [seq, ts, v]
+        s["last"] = ts if s["last"] is None else max(s["last"], ts)
         s["n"] = rn + 1
 
 
@@ -154,7 +155,7 @@ class UserMachine:
         if found := arrive(self.s["h"], t, c, lat, lon, self.cfg.multi_card_kmh, self.cfg.history_size):
             c2, la2, lo2, dt, km, speed = found
             out.append({"alarm_type": "MultiCardDistance", "alarm_time_us": t, "card_id": c, "seq": r["seq"],
-                        "user_id": r["user_id"], "card_id_2": c2, "lat1": lat, "lon1": lon, "lat2": la2,
+                        "arrival_us": r["arrival_us"], "user_id": r["user_id"], "card_id_2": c2, "lat1": lat, "lon1": lon, "lat2": la2,
                         "lon2": lo2, "time_diff_seconds": dt, "distance_km": km, "estimated_speed_kmh": speed})
 
 
@@ -162,21 +163,71 @@ CARD_RULES = {"RapidTransactions", "PinAvoidance", "ImpossibleTravel", "ManyTran
               "TransactionTenTimesTheAverage", "DormantCardActivity"}
 
 
-def make_state_function(cfg: RuleConfig, rules: set[str]):
-    """The function for ``applyInPandasWithState``: fold a key's new rows into its state."""
-    names = [n for n, _ in OUTPUT_FIELDS]
+# What a waiting row keeps.
+HELD = ["arrival_us", "seq", "ts_us", "value", "card_id", "user_id", "latitude", "longitude", "profile_avg", "profile_last_us"]
+NAMES = [n for n, _ in OUTPUT_FIELDS]
+PROFILE_SCHEMA = "card_id bigint, tx_count bigint, latest_mean double, max_us bigint"
+
+
+def _take(kind: str, machine: dict | None, rows: list[list], cfg: RuleConfig, rules: set[str]) -> tuple[dict | None, list[dict]]:
+    """Take rows in arrival order: the state after them and their alarms."""
+    fold = CardMachine(cfg, machine, rules) if kind == "card" else UserMachine(cfg, machine)
+    out: list = []
+    for row in rows:
+        fold.step(dict(zip(HELD, row, strict=True)), out)
+    return fold.s, out
+
+
+def _alarm_rows(out: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame([{n: o.get(n) for n in NAMES} for o in out], columns=NAMES)
+
+
+def _profile(card_id: int, machine: dict) -> pd.DataFrame:
+    return pd.DataFrame([(card_id, machine["n"], machine["carry"], machine["last"])], columns=["card_id", "tx_count", "latest_mean", "max_us"])
+
+
+def make_state_function(cfg: RuleConfig, rules: set[str], profiles: bool = False):
+    """The function for ``applyInPandasWithState``: hold a key's new rows, and take those that the frontier has passed.
+
+    Returns their alarms or, with ``profiles``, the card's summary where it changed.
+    """
 
     def fn(key, pdfs, state):
-        kind = key[0]
-        stored = json.loads(state.get[0]) if state.exists else None
-        machine = CardMachine(cfg, stored, rules) if kind == "card" else UserMachine(cfg, stored)
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["arrival_us", "seq"], kind="stable")
-        out: list = []
-        if kind == "card" or "MultiCardDistance" in rules:
-            for r in rows.to_dict("records"):
-                machine.step(r, out)
-        state.update((json.dumps(machine.s),))
-        if out:
-            yield pd.DataFrame([{n: o.get(n) for n in names} for o in out], columns=names)
+        kind, own = key
+        stored = json.loads(state.get[0]) if state.exists else {"machine": None, "held": []}
+        held = stored["held"]
+        for pdf in pdfs:
+            held += [[_none(x) for x in row] for row in pdf[HELD].astype(object).to_numpy().tolist()]
+        held.sort(key=lambda row: row[:2])
+        frontier = state.getCurrentWatermarkMs()
+        ready = bisect_right(held, frontier * 1000, key=lambda row: row[0])
+        machine, out = stored["machine"], []
+        if ready:
+            machine, out = _take(kind, machine, held[:ready], cfg, rules)
+            held = held[ready:]
+        state.update((json.dumps({"machine": machine, "held": held}),))
+        if held:
+            state.setTimeoutTimestamp(max(frontier + 1, held[0][0] // 1000))
+        if profiles and ready:
+            yield _profile(own, machine)
+        elif out:
+            yield _alarm_rows(out)
+
+    return fn
+
+
+def make_closing_function(cfg: RuleConfig, rules: set[str], profiles: bool = False):
+    """The function for ``mapInPandas`` over stored states: what the rows that still wait would give if no more came."""
+
+    def fn(batches):
+        for batch in batches:
+            for kind, key, blob in zip(batch["kind"], batch["key"], batch["blob"], strict=True):
+                stored = json.loads(blob)
+                if stored["held"]:
+                    machine, out = _take(kind, stored["machine"], stored["held"], cfg, rules)
+                    if profiles:
+                        yield _profile(key, machine)
+                    elif out:
+                        yield _alarm_rows(out)
 
     return fn
