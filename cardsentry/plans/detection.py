@@ -21,9 +21,9 @@ from cardsentry.operators.rules import alarm_struct, card_alarm_array
 DEFAULT = RuleConfig()
 
 
-def multi_card_alarms(tx: DataFrame, cfg: RuleConfig = DEFAULT, order=("seq",)) -> DataFrame:
+def multi_card_alarms(tx: DataFrame, cfg: RuleConfig = DEFAULT, order=("seq",), scale: ScaleConfig | None = None) -> DataFrame:
     """Multi-card alarms in the wide alarm record."""
-    m = multi_card_distance(tx, cfg, order)
+    m = multi_card_distance(tx, cfg, order, scale)
     a = alarm_struct(
         "MultiCardDistance",
         alarm_time=F.col("alarm_time"), card_id=F.col("card_id"), seq=F.col("seq"), user_id=F.col("user_id"),
@@ -51,4 +51,4 @@ def detect_alarms(
     ``tx``: transaction rows, copies allowed.  ``cards``: typed card profiles.
     """
     feats = sequence_features(tx, cards, cfg, scale, order)
-    return card_alarms(feats, cfg).unionByName(multi_card_alarms(tx, cfg, order)).select(*schemas.ALARM_COLUMNS)
+    return card_alarms(feats, cfg).unionByName(multi_card_alarms(tx, cfg, order, scale)).select(*schemas.ALARM_COLUMNS)
