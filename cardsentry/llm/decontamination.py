@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.text import words
+from cardsentry.llm.text import words, unused_name
 
 # A word is a run of ASCII letters and digits and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -154,17 +154,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, max_windows: int = MAX_
 
 def remove_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The documents without those that the report calls contaminated; all columns stay."""
-    bad = report.where("contaminated").select(F.col("doc_id").alias("_bad"))
-    return docs.join(bad, docs["doc_id"] == F.col("_bad"), "left_anti")
+    return docs.join(report.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_spans(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The documents with all hit words, and the separators before them, cut from the text."""
-    cuts = report.where("n_hit > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.first("spans").alias("_spans"))
+    spans = unused_name(docs, "spans")
+    cuts = report.where("n_hit > 0").groupBy("doc_id").agg(F.first("spans").alias(spans))
     pieces = F.regexp_extract_all("text", F.lit(f"{GAP}*[^{GAP[1:]}+|{GAP}+"), F.lit(0))
     clean = F.filter(
-        pieces, lambda piece, i: ~F.exists("_spans", lambda s: (i >= s["start"]) & (i < s["stop"]))
+        pieces, lambda piece, i: ~F.exists(spans, lambda s: (i >= s["start"]) & (i < s["stop"]))
     )
-    joined = docs.join(cuts, docs["doc_id"] == F.col("_id"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(clean, ""))
+    joined = docs.join(cuts, "doc_id", "left")
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.array_join(clean, ""))
     return joined.withColumn("text", text).select(*docs.columns)

@@ -7,6 +7,7 @@ no single segmentation has to be right.  A text's score adds up its words.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
@@ -30,6 +31,8 @@ TEXTS_AT_ONCE = 500
 SPACE = "▁"
 LONGEST_WORD = 32
 LETTERS = re.compile(r"[^\W\d_]+")
+# Probabilities are raised by this factor for every character, so that long words don't vanish in rounding.
+LIFT = 1e5
 # Words whose scores a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 500_000
 
@@ -121,10 +124,10 @@ class PieceModel:
             place = starts[:active] + end - 1
             total = np.zeros((active, len(self.languages)))
             for length in range(1, len(ways) + 1):
-                total += ways[-length][:active] * self.table[rows[length - 1][place]]
+                total += ways[-length][:active] * (self.table[rows[length - 1][place]] * LIFT**length)
             ways = [*ways, total][-self.longest :]
             longer = int(np.searchsorted(-sizes, -end, "left"))
-            result[np.array(order[longer:active], dtype=int)] = np.log(total[longer:])
+            result[np.array(order[longer:active], dtype=int)] = np.log(total[longer:]) - end * math.log(LIFT)
         return result
 
     def classify(self, texts: list[str]) -> list[tuple[str, float]]:
@@ -139,7 +142,7 @@ class PieceModel:
             self.scores = np.vstack([self.scores, self.score_words(fresh)])
         found = []
         for words in split:
-            if not any(map(str.isalpha, words)):
+            if not any(c.isalpha() for word in words for c in word):
                 found.append((UNDETERMINED, 0.0))
                 continue
             score = self.scores[[self.known[word] for word in words]].sum(axis=0)

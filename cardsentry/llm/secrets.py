@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.workers import ship_with_functions
+from cardsentry.llm.text import unused_name
 from cardsentry.plans.workspace import stored
 
 ship_with_functions(__name__)
@@ -113,10 +114,13 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"]:
             spans = known_secrets(text)
             known.append([{"start": a, "stop": b, "kind": kind} for a, b, kind in spans])
-            own = []
+            own, ahead, reached = [], sorted(spans), 0
+            ahead.reverse()
             for m in CANDIDATE.finditer(text):
-                tests = randomness(m[0])
-                if tests and tests[0] > ALPHA and not any(a < m.end() and m.start() < b for a, b, _ in spans):
+                while ahead and ahead[-1][0] < m.end():
+                    reached = max(reached, ahead.pop()[1])
+                tests = randomness(m[0]) if reached <= m.start() else None
+                if tests and tests[0] > ALPHA:
                     power = min(LOWEST_POWER, -log10(max(tests[1], 1e-300)))
                     own.append({"start": m.start(), "stop": m.end(), "size": int(log(len(m[0]), 1.25)), "bin": int(power * BINS_PER_POWER)})
             runs.append(own)
@@ -168,10 +172,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every span replaced by a mark; n_chars, if there is one, follows the text.
 
-    Overlapping spans become one mark.  Documents without spans stay as they are.
+    Overlapping spans become one mark.  Documents without spans stay as they are.  doc_id
+    must be unique among the documents.
     """
-    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans.dropDuplicates(["_id"]), docs["doc_id"] == F.col("_id"), "left")
+    cuts = unused_name(docs, "spans")
+    spans = found.where(F.size("spans") > 0).select("doc_id", F.col("spans").alias(cuts)).dropDuplicates(["doc_id"])
+    joined = docs.join(spans, "doc_id", "left")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def cut(done: Column, span: Column) -> Column:
@@ -183,9 +189,9 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFra
         )
 
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, cut, rest))
+    text = F.when(F.col(cuts).isNull(), F.col("text")).otherwise(F.aggregate(cuts, start, cut, rest))
     clean = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        n_chars = F.when(F.col(cuts).isNull(), F.col("n_chars")).otherwise(F.length("text"))
         clean = clean.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)

@@ -308,5 +308,4 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents without those that are linked with one of a smaller doc_id."""
-    dropped = found.where("component_id != doc_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

@@ -138,7 +138,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         "record_type": h["warc-type"], "refers_to": None if kept else page(h["warc-refers-to"]),
                         "archive": name.rpartition("/")[2], "record": i,
                     })
-                frame = pd.DataFrame(rows, columns=[c.split()[0] for c in CAPTURES.split(", ") if not c.startswith("url_key")])
+                # As objects, large ids don't pass through floats.
+                frame = pd.DataFrame(rows, columns=[c.split()[0] for c in CAPTURES.split(", ") if not c.startswith("url_key")], dtype=object)
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
@@ -193,18 +194,22 @@ def merge_indexes(captures: DataFrame) -> DataFrame:
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([*batches, pd.DataFrame(columns=columns)])
+        for name in ("page_id", "refers_to"):
+            rows[name] = pd.Series([None if x is None else int(x) for x in rows[name]], rows.index, dtype=object)
         keys = ["url_key", "captured_at", "page_id"]
         runs = [list(run.sort_values("record").itertuples(index=False)) for _, run in rows.groupby("archive")]
         order = [columns.index(k) for k in keys]
         merged = LoserTree(runs, lambda row: tuple((row[i] is None or row[i] != row[i], row[i]) for i in order))
-        result = pd.DataFrame(list(merged), columns=columns)
+        result = pd.DataFrame(list(merged), columns=columns, dtype=object)
         result["index_place"] = range(len(result))
         yield result.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     parts = captures.count() // MERGED_CAPTURES + 1
     ranges = captures.repartitionByRange(parts, "url_key", "captured_at", "page_id")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in captures.schema)
-    return ranges.mapInPandas(merge, f"{fields}, index_place long").withColumn("index_part", F.spark_partition_id())
+    # A column of numbers and nulls would reach pandas as floats, which round large ids.
+    texts = ranges.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
+    return texts.mapInPandas(merge, f"{fields}, index_place long").withColumn("index_part", F.spark_partition_id())
 
 
 def archive_pages(pages: DataFrame, captured_at: str = "2024-01-01T00:00:00Z") -> DataFrame:
