@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import decontamination, language, packing, secrets, similarity
+from cardsentry.llm.text import unused_name
 from cardsentry.plans.workspace import stored
 
 # Probability from which an identified language replaces a given one.
@@ -26,9 +27,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     """
     model = language.train(docs, language.default_vocabulary())
     written = docs.where(language.has_letters(F.col("text")))
-    found = written.withColumn("_found", language.predictor(spark, model)(F.col("text")))
-    sure = (F.col("_found.score") >= SURE) & F.col("lang").isin(model.languages)
-    lang = F.when(F.col("lang").isNull() | sure, F.col("_found.lang_pred")).otherwise(F.col("lang"))
+    name = unused_name(docs, "found")
+    found = written.withColumn(name, language.predictor(spark, model)(F.col("text")))
+    sure = (F.col(name)["score"] >= SURE) & F.col("lang").isin(model.languages)
+    lang = F.when(F.col("lang").isNull() | sure, F.col(name)["lang_pred"]).otherwise(F.col("lang"))
     return found.withColumn("lang", lang).select(*docs.columns)
 
 
