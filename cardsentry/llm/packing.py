@@ -4,7 +4,8 @@ Tokenising runs where the documents lie.  Packing only needs to know how many pi
 each length there are, at most 2048 numbers: for each sequence a bitset over reachable
 sums finds the combination of available lengths that leaves the least slack, and the
 combination is used as often as the pieces last.  Each piece then looks up its place by
-its length and its number among the pieces of that length.
+its length and its number among the pieces of that length.  Tokenising tasks number their own
+pieces, so that ids need not be shuffled.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.workers import ship_with_functions
-from cardsentry.llm.ranking import number_within
 from cardsentry.plans.workspace import stored
 
 ship_with_functions(__name__)
@@ -36,7 +38,14 @@ SIMPLE_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
 ADJACENT_SPACE = re.compile(r"\s\s")
 # A text is encoded in stretches of about this many characters.
 STRETCH = 100_000
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long, task int, nth long"
+NAMES = [column.split()[0] for column in PIECES.split(", ")]
+TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.int32(), pa.int64()]
+TEXTS_AT_ONCE = 200
+# The vocabulary's one token that stands for a whole string in a text.
+MARK, MARK_ID = "<|endoftext|>", 50256
+# Rows of the seating plan (by task and length) that may be sent to all executors; a longer one is joined by a shuffle.
+MOST_PLACES = 1_000_000
 
 
 def load_encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
@@ -52,7 +61,15 @@ def load_encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
 
 
 def encode(encodings: tuple[tiktoken.Encoding, tiktoken.Encoding], text: str) -> np.ndarray:
-    """Token ids of a whole text; strings that look like special tokens are ordinary text.
+    """Token ids of a whole text, in which the end mark is one token."""
+    if MARK not in text:
+        return encode_ordinary(encodings, text)
+    ids = [x for part in text.split(MARK) for x in (encode_ordinary(encodings, part), np.array([MARK_ID], "<u4"))]
+    return np.concatenate(ids[:-1])
+
+
+def encode_ordinary(encodings: tuple[tiktoken.Encoding, tiktoken.Encoding], text: str) -> np.ndarray:
+    """Token ids of a text without marks.
 
     Long texts are cut before a space that stands between two other characters, where the
     split pattern always starts a new token.
@@ -83,24 +100,24 @@ def cut_lengths(n: int, capacity: int) -> list[int]:
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of all documents: doc_id, piece, start, length, ids and their CRC-32.
 
-    A document is its ids and then id 0, so a null or empty text is one id long.
+    ``nth`` numbers the pieces of each length within their ``task``.  A document is its ids and then id 0, so a null or empty text is one id long.
     """
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encodings = load_encodings(vocabulary)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encodings, task, met = load_encodings(vocabulary), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = []
-                part = batch.iloc[at : at + 1000]
-                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids, start = np.append(encode(encodings, text or ""), np.uint32(END_ID)).astype("<u4"), 0
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part, rows = batch.slice(at, TEXTS_AT_ONCE), []
+                for doc_id, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    ids, start = np.append(encode(encodings, text), np.uint32(END_ID)).astype("<u4"), 0
                     for piece, length in enumerate(cut_lengths(len(ids), capacity)):
                         own = ids[start : start + length]
-                        rows.append((doc_id, piece, start, length, own.astype("int32"), zlib.crc32(own.tobytes())))
+                        rows.append((doc_id, piece, start, length, own.astype("int32"), zlib.crc32(own.tobytes()), task, met[length]))
+                        met[length] += 1
                         start += length
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), TYPES, strict=True)], NAMES)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pieces, PIECES)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pieces, PIECES)
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -154,26 +171,31 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataF
 
 
 def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
-    """All documents, tokenised and packed: the columns of ``tokenize``, sequence_id and offset.
+    """All documents, tokenised and packed: doc_id, piece, start, length, ids, ids_crc32, sequence_id and offset.
 
     Each sequence holds at most ``capacity`` ids without gaps.  Repeated rows are packed
     like any others; an empty table gives an empty result.
     """
     pieces = stored(tokenize(docs, vocabulary, capacity), "pieces")
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
-    plan = plan_sequences(counts, capacity)
-    bits = 44  # a length and a rank in one sortable number
-    starts = (plan["length"].to_numpy("int64") << bits) + plan["rank"].to_numpy("int64")
-    first, copies, sequence, offset = (plan[c].to_numpy("int64") for c in ("rank", "copies", "sequence", "offset"))
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(starts, (length.to_numpy("int64") << bits) + rank.to_numpy("int64"), "right") - 1
-        nth = rank.to_numpy("int64") - first[at]
-        return pd.DataFrame(
-            {"sequence_id": sequence[at] + nth // copies[at], "offset": offset[at] + nth % copies[at] * length.to_numpy("int64")}
-        )
-
-    ranked = number_within(pieces, "length", ["doc_id", "piece", "ids_crc32"])
-    placed = ranked.withColumn("at", place("length", "rank"))
-    return placed.select(*pieces.columns, "at.sequence_id", "at.offset")
+    met = stored(pieces.groupBy("task", "length").count(), "piece-counts")
+    lengths = met.groupBy("length").agg(F.sum("count").alias("n")).collect()  # capacity rows at most
+    plan = plan_sequences({r["length"]: r["n"] for r in lengths}, capacity)
+    plan["until"] = plan.groupby("length")["rank"].shift(-1).fillna(2**62).astype("int64")
+    runs = docs.sparkSession.createDataFrame(
+        plan[["length", "rank", "until", "copies", "sequence", "offset"]], "length long, rank long, until long, copies long, sequence long, at long"
+    )
+    # Each task's pieces of a length follow those of the tasks before it.
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    first = met.select("task", "length", "count", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    places = stored(
+        first.join(F.broadcast(runs), "length").where("rank < first + count AND until > first")
+        .select("task", "length", (F.col("rank") - F.col("first")).alias("begin"), (F.col("until") - F.col("first")).alias("end"), "copies", "sequence", "at"),
+        "places",
+    )
+    places = F.broadcast(places) if places.count() <= MOST_PLACES else places
+    seated = pieces.join(places, ["task", "length"]).where("nth >= begin AND nth < end")
+    nth = F.col("nth") - F.col("begin")
+    kept = [c for c in pieces.columns if c not in ("task", "nth")]
+    return seated.select(
+        *kept, (F.col("sequence") + F.floor(nth / F.col("copies"))).alias("sequence_id"), (F.col("at") + nth % F.col("copies") * F.col("length")).alias("offset")
+    )
