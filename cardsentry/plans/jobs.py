@@ -314,7 +314,7 @@ def location_density(spark: SparkSession, data_dir: str, cell_deg: float = 0.01)
 
 
 def recent_per_card(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
-    return monitor.recent_per_card(_features(spark, data_dir, False), n)
+    return monitor.recent_per_card(_tx(spark, data_dir), n)
 
 
 def _feed_sides(spark: SparkSession, data_dir: str):
