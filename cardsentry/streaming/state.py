@@ -44,7 +44,7 @@ OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
 STATE_SCHEMA = "blob string"
 
 
-def _none(x):
+def none_if_missing(x):
     if x is None:
         return None
     try:
@@ -65,9 +65,9 @@ class CardMachine:
     def step(self, r: dict, out: list) -> None:
         cfg, s = self.cfg, self.s
         seq, ts, v, card = r["seq"], r["ts_us"], r["value"], r["card_id"]
-        lat, lon = _none(r["latitude"]), _none(r["longitude"])
+        lat, lon = none_if_missing(r["latitude"]), none_if_missing(r["longitude"])
         if s["hist"] is None:
-            seed = _none(r["profile_last_us"])
+            seed = none_if_missing(r["profile_last_us"])
             s["hist"] = [int(seed)] if seed is not None else []
         rn = s["n"]
         base = {"card_id": card, "seq": seq, "alarm_time_us": ts, "arrival_us": r["arrival_us"]}
@@ -103,7 +103,7 @@ class CardMachine:
         size, slide = cfg.window_size, cfg.window_slide
         if rn >= size - 1 and (rn - (size - 1)) % slide == 0:
             k = (rn - (size - 1)) // slide
-            avg = _none(r["profile_avg"])
+            avg = none_if_missing(r["profile_avg"])
             baseline = s["carry"] if s["carry"] is not None else avg
             if baseline is not None and "TransactionTenTimesTheAverage" in self.rules:
                 for m_seq, m_ts, m_v, m_arrival in members:
@@ -148,7 +148,7 @@ class UserMachine:
         self.s = state or {"h": []}
 
     def step(self, r: dict, out: list) -> None:
-        lat, lon = _none(r["latitude"]), _none(r["longitude"])
+        lat, lon = none_if_missing(r["latitude"]), none_if_missing(r["longitude"])
         if lat is None or lon is None:
             return
         t, c = r["ts_us"], r["card_id"]
@@ -197,7 +197,7 @@ def make_state_function(cfg: RuleConfig, rules: set[str], profiles: bool = False
         stored = json.loads(state.get[0]) if state.exists else {"machine": None, "held": []}
         held = stored["held"]
         for pdf in pdfs:
-            held += [[_none(x) for x in row] for row in pdf[HELD].astype(object).to_numpy().tolist()]
+            held += [[none_if_missing(x) for x in row] for row in pdf[HELD].astype(object).to_numpy().tolist()]
         held.sort(key=lambda row: row[:2])
         frontier = state.getCurrentWatermarkMs()
         ready = bisect_right(held, frontier * 1000, key=lambda row: row[0])
