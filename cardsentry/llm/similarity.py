@@ -2,9 +2,10 @@
 
 Two sets with a similarity of 0.8 share at least one of the first fifth of their shingles,
 whatever order the shingles are put in, and several of a few more.  Texts that share fewer
-with all others have no link and go first; putting widely shared shingles last also keeps
-texts apart that merely quote the same passage.  What still shares a leading shingle forms
-a candidate cluster; no link leaves a cluster.
+with all others have no link and go first.  Of what the rest share, the most widely shared
+shingles can be left out as long as one must remain; that keeps texts apart that merely quote
+the same passage.  What still shares a leading shingle forms a candidate cluster; no link
+leaves a cluster.
 
 Within a cluster a token-group matrix does the work.  Similar texts are gathered into
 groups, and the matrix knows which groups' token unions hold a shingle.  Counting a text's
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.workers import ship_with_functions
@@ -195,6 +196,11 @@ def _tied(profiles: DataFrame) -> DataFrame:
     return profiles.select("doc_id", "leading").mapInArrow(tie, "a long, b long, shingle long, n long")
 
 
+def _least_shared() -> Column:
+    """How many leading shingles a text has in common with any text it is linked with."""
+    return F.greatest(F.lit(1), F.floor(F.col("n_shingles") * MORE_LEADING * PERCENT / 10_000)).cast("int")
+
+
 def _entangled(profiles: DataFrame) -> DataFrame:
     """The rows that share enough of their leading shingles with others to have a link at all.
 
@@ -206,16 +212,33 @@ def _entangled(profiles: DataFrame) -> DataFrame:
     keyed = tied.select("a", "n", F.col("shingle").isNull().alias("here"), F.coalesce("shingle", F.xxhash64("a")).alias("shingle"))
     counted = keyed.withColumn("others", F.count("*").over(Window.partitionBy("here", "shingle")))
     shared = counted.where("here OR others > 1").groupBy("a").agg(F.sum("n").alias("shared"))
-    enough = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * MORE_LEADING * PERCENT / 10_000))
-    return profiles.join(shared, F.col("doc_id") == F.col("a")).where(F.col("shared") >= enough).select(*profiles.columns)
+    return profiles.join(shared, F.col("doc_id") == F.col("a")).where(F.col("shared") >= _least_shared()).select(*profiles.columns)
+
+
+def _telling(sets: DataFrame) -> DataFrame:
+    """doc_id and the leading shingles that tell its candidates: shared ones without the most shared.
+
+    Linked sets share at least so many leading shingles that, with one fewer left out of each
+    in an order common to all, they still share one.
+    """
+    owned = sets.select("doc_id", "n_shingles", F.explode("leading").alias("shingle"))
+    shared = owned.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    found = owned.join(shared, "shingle").groupBy("doc_id", "n_shingles").agg(ordered.alias("ordered"))
+    kept = F.slice("ordered", F.lit(1), F.greatest(F.lit(0), F.size("ordered") - _least_shared() + 1))
+    return found.select("doc_id", kept["shingle"].alias("leading"))
 
 
-def _candidate_edges(profiles: DataFrame) -> DataFrame:
-    """(a, b) pairs that hold together all rows with a leading shingle in common."""
-    tied = stored(_tied(profiles), "leading-shingles")
+def candidate_clusters(sets: DataFrame) -> DataFrame:
+    """(doc_id, cluster) of different sets that may have a link, given as doc_id, n_shingles and leading.
+
+    Every link lies inside a cluster.  Sets without any candidate are left out.
+    """
+    tied = stored(_tied(_telling(sets)), "leading-shingles")
     least = F.min("a").over(Window.partitionBy("shingle"))
     across = tied.where("shingle IS NOT NULL").select("a", least.alias("b")).where("a != b")
-    return across.unionByName(tied.where("b IS NOT NULL").select("a", "b")).distinct()
+    edges = across.unionByName(tied.where("b IS NOT NULL").select("a", "b")).distinct()
+    return components(edges).withColumnsRenamed({"node": "doc_id", "root": "cluster"})
 
 
 def linked_groups(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -290,19 +313,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Rows are linked when the Jaccard similarity of their five-word shingles is at least 0.8.
     Texts without words, and nulls, have no shingles and are linked with nothing; repeated
-    rows are linked as equal texts.  doc_id must not be null.
+    rows are linked as equal texts.  Rows without a doc_id are compared with nothing and have
+    no component_id.
     """
     profiles = stored(_profiles(docs, _common_shingles(docs)), "profiles")
     # A second look counts only what is shared with rows that passed the first.
-    entangled = stored(_entangled(stored(_entangled(profiles), "entangled")), "entangled")
-    clusters = components(_candidate_edges(entangled)).withColumnsRenamed({"node": "doc_id", "root": "cluster"})
-    sets = profiles.drop("leading")
-    inside = stored(sets.where("n_shingles > 0").join(clusters, "doc_id"), "clustered")
-    same = ["cluster", "n_shingles", "mark1", "mark2"]
-    members = stored(inside.groupBy(*same).agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    copies = inside.join(members.withColumnRenamed("doc_id", "first"), same).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    entangled = stored(_entangled(profiles.where("doc_id IS NOT NULL")), "entangled")
+    entangled = stored(_entangled(entangled), "entangled")
+    same = ["n_shingles", "mark1", "mark2"]
+    firsts = stored(entangled.groupBy(*same).agg(F.min("doc_id").alias("first")), "distinct-sets")
+    copies = entangled.join(firsts, same).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    sets = entangled.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "leading")
+    members = stored(sets.drop("leading").join(candidate_clusters(sets), "doc_id"), "clustered")
     linked = components(_links(docs, members).unionByName(copies)).withColumnsRenamed({"node": "doc_id", "root": "component_id"})
-    found = sets.select("doc_id", "n_shingles").join(linked, "doc_id", "left")
+    found = profiles.select("doc_id", "n_shingles").join(linked, "doc_id", "left")
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
