@@ -24,15 +24,19 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def approx_cards_per_cell(tx: DataFrame, cell_deg: float = 0.01, rsd: float = 0.01) -> DataFrame:
-    """Per map cell: exact transaction count and a HyperLogLog estimate of distinct cards."""
+def approx_cards_per_cell(tx: DataFrame, cell_deg: float = 0.01, precision: int = 14) -> DataFrame:
+    """Per map cell: exact transaction count and a HyperLogLog estimate of distinct cards.
+
+    Most cells see few cards, so the sketches are of the kind that grows with its content: one
+    with all its 2^precision registers takes 13 kB from the first card on.
+    """
     d = distinct_transactions(
         tx.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
             "seq", "card_id", "latitude", "longitude"
         )
     )
     return grid_cells(d, cell_deg).groupBy("cell_lat", "cell_lon").agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("card_id", rsd).alias("approx_cards")
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("card_id", precision)).alias("approx_cards")
     )
 
 
