@@ -8,70 +8,21 @@ is repeated finds nothing new, and one that stopped is done again from the same
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.config import RuleConfig
-from cardsentry.functions import workers
 from cardsentry.plans.workspace import new_run_dir, stored
 from cardsentry.sources import tables
 from cardsentry.sources.profiles import load_cards
-from cardsentry.streaming.jobs import ALARMS, amount_alarms, keyed_rows, wide_alarms
+from cardsentry.streaming.jobs import ALARMS, amount_alarms, wide_alarms
 from cardsentry.streaming.running import RunningTable, batches
-from cardsentry.streaming.state import CARD_RULES, HELD, NAMES, OUTPUT_SCHEMA, CardMachine, UserMachine, none_if_missing
-
-workers.ship_with_functions(__name__)
+from cardsentry.streaming.state import STATES, carry_on, keyed_rows, latest_states, with_profiles
 
-STATES = "kind string, key bigint, run int, blob string"
 LEDGER = "source string, last_seq bigint"
 
 
-def _latest(states: DataFrame) -> DataFrame:
-    return states.groupBy("kind", "key").agg(F.max(F.struct("run", "blob")).alias("s")).select("kind", "key", "s.*")
-
-
-def carry_on(rows: DataFrame, states: DataFrame, cfg: RuleConfig) -> DataFrame:
-    """Alarms of the rows and, told by a ``blob``, the states after them.
-
-    Every key's state comes first and its rows follow in order, so a task holds one state at
-    a time, however many rows a key has.
-    """
-
-    columns = [*NAMES, "kind", "key", "blob"]
-
-    def frame(out: list[dict]) -> pd.DataFrame:
-        return pd.DataFrame([{c: x.get(c) for c in columns} for x in out], columns=columns, dtype=object)
-
-    def state(own: tuple, machine: CardMachine | UserMachine) -> dict:
-        return {"kind": own[0], "key": own[1], "blob": json.dumps(machine.s)}
-
-    def fold(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, machine = None, None
-        for part in parts:
-            out: list[dict] = []
-            for kind, key, blob, *row in part[["kind", "key", "blob", *HELD]].astype(object).itertuples(index=False, name=None):
-                if (kind, key) != own:
-                    if machine:
-                        out.append(state(own, machine))
-                    own, before = (kind, key), json.loads(blob) if blob else None
-                    machine = CardMachine(cfg, before, CARD_RULES) if kind == "card" else UserMachine(cfg, before)
-                if not blob:
-                    machine.step(dict(zip(HELD, map(none_if_missing, row), strict=True)), out)
-            yield frame(out)
-        if machine:
-            yield frame([state(own, machine)])
-
-    known = states.join(rows.select("kind", "key").distinct(), ["kind", "key"], "left_semi").select("kind", "key", "blob")
-    both = rows.unionByName(known, allowMissingColumns=True)
-    ordered = both.repartition("kind", "key").sortWithinPartitions("kind", "key", F.col("blob").isNull(), "seq")
-    return ordered.select("kind", "key", "blob", *HELD).mapInPandas(fold, f"{OUTPUT_SCHEMA}, kind string, key bigint, blob string")
-
-
 def detect_new(tx: DataFrame, source: str, card_export: DataFrame, out_dir: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """Run the ten rules on a table's transactions that no earlier run has seen; returns the alarms that this adds.
 
@@ -89,10 +40,9 @@ def detect_new(tx: DataFrame, source: str, card_export: DataFrame, out_dir: str,
         return spark.createDataFrame([], f"source string, {ALARMS}")
     # The number of the source travels in place of the arrival.
     numbered = tables.distinct_transactions(new).withColumn("broker_time", F.timestamp_micros(F.lit(sources.index(source))))
-    states = RunningTable(f"{out_dir}/states", STATES, _latest)
-    rows = keyed_rows(numbered, load_cards(card_export))
-    positioned = rows.where("kind = 'card' OR latitude IS NOT NULL AND longitude IS NOT NULL")
-    folded = stored(carry_on(positioned, states.read(spark), cfg), "folded")
+    states = RunningTable(f"{out_dir}/states", STATES, latest_states)
+    rows = keyed_rows(with_profiles(numbered, load_cards(card_export)))
+    folded = stored(carry_on(rows, states.read(spark), cfg), "folded")
     alarms = wide_alarms(folded.where("blob IS NULL")).unionByName(amount_alarms(numbered, cfg))
     name = F.element_at(F.array(*map(F.lit, sources)), (F.unix_micros("arrival") + 1).cast("int"))
     path = f"{out_dir}/alarms/batch={run}"

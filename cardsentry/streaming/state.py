@@ -1,25 +1,23 @@
-"""The keyed state machine behind the streaming sequence and count-window rules.
-
-Spark allows one stateful Python operator per query, so every transaction is sent
-twice: keyed ("card", card_id) for the card rules and ("user", user_id) for the
-multi-card rule.  Per key the state is small and bounded: the previous arrival, the
-previous positioned arrival, the running block count, the last window_size - 1 rows,
-the carried baseline, the history of the five greatest times (card) or the five
-latest-by-time entries (user).
-
-Rules depend on arrival order (broker_time, seq), and partitions of the broker may run ahead
-of each other.  So a key's new rows wait in its state until the frontier, the time that every
-partition has passed, has reached them.  Then they are taken in order, and the result depends
-neither on where micro-batches are cut nor on which partition is faster.  What still waits
-when a job ends can be read from its state.
+"""The keyed state machine behind the sequence and count-window rules, for transactions that come bit by bit.
+
+Every transaction is taken twice: keyed ("card", card_id) for the card rules and
+("user", user_id) for the multi-card rule.  Per key the state is small and bounded: the
+previous arrival, the previous positioned arrival, the running block count, the last
+window_size - 1 rows, the carried baseline, the history of the five greatest times (card) or
+the five latest-by-time entries (user).
+
+The stored states of the touched keys are read together with the new rows, so a task holds one
+state and one batch of rows at a time, however many rows a key has.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_right
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsentry.config import RuleConfig
 from cardsentry.functions import workers
@@ -40,19 +38,10 @@ OUTPUT_FIELDS = [
     ("card_id_2", "bigint"), ("lat1", "double"), ("lon1", "double"), ("lat2", "double"), ("lon2", "double"),
     ("time_diff_seconds", "double"), ("arrival_us", "bigint"),
 ]
-OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
-STATE_SCHEMA = "blob string"
 
 
 def none_if_missing(x):
-    if x is None:
-        return None
-    try:
-        if pd.isna(x):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return x
+    return None if x is None or x != x else x
 
 
 class CardMachine:
@@ -163,71 +152,68 @@ CARD_RULES = {"RapidTransactions", "PinAvoidance", "ImpossibleTravel", "ManyTran
               "TransactionTenTimesTheAverage", "DormantCardActivity"}
 
 
-# What a waiting row keeps.
+# What the machines need of a row.
 HELD = ["arrival_us", "seq", "ts_us", "value", "card_id", "user_id", "latitude", "longitude", "profile_avg", "profile_last_us"]
-NAMES = [n for n, _ in OUTPUT_FIELDS]
-PROFILE_SCHEMA = "card_id bigint, tx_count bigint, latest_mean double, max_us bigint"
+STATES = "kind string, key bigint, run int, blob string"
+FOLDED_FIELDS = [*OUTPUT_FIELDS, ("kind", "string"), ("key", "bigint"), ("blob", "string")]
+_ARROW = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
 
 
-def _take(kind: str, machine: dict | None, rows: list[list], cfg: RuleConfig, rules: set[str]) -> tuple[dict | None, list[dict]]:
-    """Take rows in arrival order: the state after them and their alarms."""
-    fold = CardMachine(cfg, machine, rules) if kind == "card" else UserMachine(cfg, machine)
-    out: list = []
-    for row in rows:
-        fold.step(dict(zip(HELD, row, strict=True)), out)
-    return fold.s, out
+def with_profiles(tx: DataFrame, cards: DataFrame | None) -> DataFrame:
+    """Transactions with what the rules need of the card's profile."""
+    if cards is None:
+        return tx.withColumns({"profile_avg": F.lit(None).cast("double"), "profile_last_us": F.lit(None).cast("bigint")})
+    last = F.unix_micros("last_transaction_time")
+    return tx.join(cards.select("card_id", F.col("avg_value").alias("profile_avg"), last.alias("profile_last_us")), "card_id", "left")
 
 
-def _alarm_rows(out: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame([{n: o.get(n) for n in NAMES} for o in out], columns=NAMES)
+def keyed_rows(tx: DataFrame, by_user: bool = True) -> DataFrame:
+    """Transactions with profiles as the machines take them: once by card and, if asked for, once by user if they have a position."""
+    keys = [F.struct(F.lit("card").alias("kind"), F.col("card_id").alias("key"))]
+    if by_user:
+        positioned = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        keys.append(F.when(positioned, F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"))))
+    return tx.select(
+        F.explode(F.array_compact(F.array(*keys))).alias("k"), "seq", F.unix_micros("broker_time").alias("arrival_us"),
+        F.unix_micros("ts").alias("ts_us"), "value", "card_id", "user_id", "latitude", "longitude", "profile_avg", "profile_last_us",
+    ).select("k.kind", "k.key", "*").drop("k")
 
 
-def _profile(card_id: int, machine: dict) -> pd.DataFrame:
-    return pd.DataFrame([(card_id, machine["n"], machine["carry"], machine["last"])], columns=["card_id", "tx_count", "latest_mean", "max_us"])
+def latest_states(states: DataFrame) -> DataFrame:
+    """The state that each key's last run left."""
+    return states.groupBy("kind", "key").agg(F.max(F.struct("run", "blob")).alias("s")).select("kind", "key", "s.*")
 
 
-def make_state_function(cfg: RuleConfig, rules: set[str], profiles: bool = False):
-    """The function for ``applyInPandasWithState``: hold a key's new rows, and take those that the frontier has passed.
+def carry_on(rows: DataFrame, states: DataFrame, cfg: RuleConfig, rules: frozenset[str] | set[str] = frozenset(CARD_RULES)) -> DataFrame:
+    """Alarms of the rows, taken in arrival order, and, told by a ``blob``, the states after them.
 
-    Returns their alarms or, with ``profiles``, the card's summary where it changed.
+    Every key's state comes first and its rows follow in order, so a task holds one state at
+    a time, however many rows a key has.
     """
 
-    def fn(key, pdfs, state):
-        kind, own = key
-        stored = json.loads(state.get[0]) if state.exists else {"machine": None, "held": []}
-        held = stored["held"]
-        for pdf in pdfs:
-            held += [[none_if_missing(x) for x in row] for row in pdf[HELD].astype(object).to_numpy().tolist()]
-        held.sort(key=lambda row: row[:2])
-        frontier = state.getCurrentWatermarkMs()
-        ready = bisect_right(held, frontier * 1000, key=lambda row: row[0])
-        machine, out = stored["machine"], []
-        if ready:
-            machine, out = _take(kind, machine, held[:ready], cfg, rules)
-            held = held[ready:]
-        state.update((json.dumps({"machine": machine, "held": held}),))
-        if held:
-            state.setTimeoutTimestamp(max(frontier + 1, held[0][0] // 1000))
-        if profiles and ready:
-            yield _profile(own, machine)
-        elif out:
-            yield _alarm_rows(out)
-
-    return fn
-
-
-def make_closing_function(cfg: RuleConfig, rules: set[str], profiles: bool = False):
-    """The function for ``mapInPandas`` over stored states: what the rows that still wait would give if no more came."""
-
-    def fn(batches):
-        for batch in batches:
-            for kind, key, blob in zip(batch["kind"], batch["key"], batch["blob"], strict=True):
-                stored = json.loads(blob)
-                if stored["held"]:
-                    machine, out = _take(kind, stored["machine"], stored["held"], cfg, rules)
-                    if profiles:
-                        yield _profile(key, machine)
-                    elif out:
-                        yield _alarm_rows(out)
-
-    return fn
+    def batch(out: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x.get(n) for x in out], _ARROW[t]) for n, t in FOLDED_FIELDS], [n for n, _ in FOLDED_FIELDS])
+
+    def state(own: tuple, machine: CardMachine | UserMachine) -> dict:
+        return {"kind": own[0], "key": own[1], "blob": json.dumps(machine.s)}
+
+    def fold(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, machine = None, None
+        for part in parts:
+            out: list[dict] = []
+            for kind, key, blob, *row in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                if (kind, key) != own:
+                    if machine:
+                        out.append(state(own, machine))
+                    own, before = (kind, key), json.loads(blob) if blob else None
+                    machine = CardMachine(cfg, before, rules) if kind == "card" else UserMachine(cfg, before)
+                if not blob:
+                    machine.step(dict(zip(HELD, row, strict=True)), out)
+            yield batch(out)
+        if machine:
+            yield batch([state(own, machine)])
+
+    known = states.join(rows.select("kind", "key").distinct(), ["kind", "key"], "left_semi").select("kind", "key", "blob")
+    both = rows.unionByName(known, allowMissingColumns=True)
+    ordered = both.repartition("kind", "key").sortWithinPartitions("kind", "key", F.col("blob").isNull(), "arrival_us", "seq")
+    return ordered.select("kind", "key", "blob", *HELD).mapInArrow(fold, ", ".join(f"{n} {t}" for n, t in FOLDED_FIELDS))
