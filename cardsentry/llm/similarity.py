@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.workers import ship_with_functions
-from cardsentry.operators.components import components
+from cardsentry.operators.components import components, drawn_together
 from cardsentry.plans.workspace import stored
 
 ship_with_functions(__name__)
@@ -38,6 +38,8 @@ SLICE_BYTES = 500_000
 BLOCK_SHINGLES = 2_000_000
 # Leading shingles beyond the first fifth, in percent of all; linked texts share most of as many.
 MORE_LEADING = 10
+# Times that candidates are tied to their smallest neighbours before labels spread; without effect on results.
+DRAWN_TOGETHER = 3
 # Shingles put last because they are common; a bound on the broadcast, without effect on results.
 COMMON_SHINGLES = 1_000_000
 COMMON_TIMES = 20
@@ -238,6 +240,8 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     least = F.min("a").over(Window.partitionBy("shingle"))
     across = tied.where("shingle IS NOT NULL").select("a", least.alias("b")).where("a != b")
     edges = across.unionByName(tied.where("b IS NOT NULL").select("a", "b")).distinct()
+    for _ in range(DRAWN_TOGETHER):
+        edges = drawn_together(edges)
     return components(edges).withColumnsRenamed({"node": "doc_id", "root": "cluster"})
 
 

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.plans.workspace import stored
 
 
+def drawn_together(edges: DataFrame) -> DataFrame:
+    """Fewer (a, b) edges, ``a > b``, that connect the same nodes over shorter paths.
+
+    Every node hands its smaller neighbours to the smallest of them, so dense groups shrink to
+    little more than a star.  One task takes all smaller neighbours of a node; use it where they
+    are few.
+    """
+    near = edges.select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("near"))
+    return near.select(F.when(F.col("b") == F.col("near"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("near").alias("b")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the (a, b) edges; root is the smallest node it can reach.
 
