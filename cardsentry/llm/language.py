@@ -33,8 +33,9 @@ LONGEST_WORD = 32
 LETTERS = re.compile(r"[^\W\d_]+")
 # Probabilities are raised by this factor for every character, so that long words don't vanish in rounding.
 LIFT = 1e5
-# Words whose scores a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+# Words scored together, and words whose scores a task remembers; the memory is emptied when it is full.
+WORDS_AT_ONCE = 10_000
+REMEMBERED_WORDS = 150_000
 
 
 def load_pieces(vocabulary: str) -> list[str]:
@@ -90,9 +91,10 @@ class PieceModel:
             hashed = next((h for n, h in _hashes(ends, length) if n == length))[length - 1 :: length]
             order = np.argsort(hashed)
             self.lookup[length] = hashed[order], np.array([row[p] for p in own], "int32")[order]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the remembered words."""
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.languages)))
 
@@ -135,11 +137,12 @@ class PieceModel:
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
         if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
         split = [split_words(text) for text in texts]
         if fresh := [word for word in set().union(*split) if word not in self.known]:
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
-            self.scores = np.vstack([self.scores, self.score_words(fresh)])
+            parts = (fresh[at : at + WORDS_AT_ONCE] for at in range(0, len(fresh), WORDS_AT_ONCE))
+            self.scores = np.vstack([self.scores, *map(self.score_words, parts)])
         found = []
         for words in split:
             if not any(c.isalpha() for word in words for c in word):
@@ -190,6 +193,7 @@ def predictor(spark: SparkSession, model: PieceModel) -> Callable[[Column], Colu
             for at in range(0, len(texts), TEXTS_AT_ONCE):
                 found += shared.value.classify(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
+        shared.value.forget()  # the process outlives its task
 
     once = predict.asNondeterministic()  # so that Spark never runs it twice for one row
     return lambda text: once(F.coalesce(text, F.lit("")))
