@@ -1,5 +1,6 @@
 """Learned detectors: held-out quality, and tables with nothing to learn from."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import classifier
@@ -26,3 +27,30 @@ def test_nothing_to_learn_from(spark, small_dir):
         assert found.count() == (rows.select("seq").distinct().count() if left is None else left)
         assert found.where(F.col("score").isNotNull()).isEmpty()
         assert classifier.anomaly_type_classifier(features).where("predicted_type IS NOT NULL").isEmpty()
+
+
+class Enough(Exception):
+    """Ends a classifier once its training rows are known."""
+
+
+@pytest.mark.parametrize("run", [classifier.anomaly_label_classifier, classifier.anomaly_type_classifier])
+def test_a_busy_card_is_trained_on_by_many_tasks(spark, monkeypatch, run):
+    sizes = []
+
+    def fit(self, rows):
+        sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        raise Enough
+
+    monkeypatch.setattr(classifier.Pipeline, "fit", fit)
+    tx = spark.range(5000).select(
+        F.col("id").alias("seq"), F.lit(1).cast("bigint").alias("card_id"), F.lit(1).cast("bigint").alias("user_id"),
+        F.timestamp_seconds("id").alias("ts"), F.lit(5.0).alias("value"), F.lit(1.0).alias("latitude"), F.lit(1.0).alias("longitude"),
+        F.lit(5.0).alias("available_limit"), F.lit(True).alias("anomaly"), F.lit("burst").alias("anomaly_type"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with pytest.raises(Enough):
+            run(sequence_features(tx, None))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 4000 and max(sizes) < 1000
